@@ -1,0 +1,71 @@
+"""Streaming "latest value per key" state with totals kept current.
+
+Used for live vote counters (latest pick per user and bout), forum votes
+(latest up/down vote per user and post) and replay-safe win/loss counters
+(latest result per bout). Each micro-batch:
+
+1. drops redelivered rows inside the batch and keeps the latest row per key
+   (a hash aggregate with map-side partial aggregation, so a hot bout is
+   pre-aggregated before the shuffle);
+2. merges that into the state table: the newest row per key wins whatever
+   the arrival order, so replays and late rows change nothing wrong;
+3. recomputes the totals of the groups the batch touched and replaces just
+   those groups in the totals table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from dohyo.streaming.state import VersionedTable
+
+
+def latest_per_key(df: DataFrame, key: list[str], order: list[str], payload: list[str]) -> DataFrame:
+    """Newest row per ``key`` by ``order`` (ties resolved by the order
+    columns themselves, so the choice is deterministic)."""
+    best = F.max(F.struct(*order, *payload)).alias("_b")
+    return df.groupBy(*key).agg(best).select(*key, *[F.col(f"_b.{c}").alias(c) for c in order + payload])
+
+
+class LatestStateStream:
+    """foreachBatch handler maintaining latest-per-key state and totals."""
+
+    def __init__(self, spark: SparkSession, work: str, key: list[str], order: list[str], payload: list[str],
+                 state_schema: StructType, group: list[str],
+                 totals: Callable[[DataFrame], DataFrame], totals_schema: StructType,
+                 dedupe: list[str] | None = None,
+                 prune: Callable[[DataFrame, int], DataFrame] | None = None):
+        self.spark = spark
+        self.key, self.order, self.payload = key, order, payload
+        self.group = group
+        self.totals_fn = totals
+        self.dedupe = dedupe
+        self.prune = prune
+        self.state = VersionedTable(spark, f"{work}/state", state_schema)
+        self.totals = VersionedTable(spark, f"{work}/totals", totals_schema)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(self.dedupe) if self.dedupe else batch
+        fresh = latest_per_key(rows, self.key, self.order, self.payload)
+        merged = latest_per_key(self.state.read(before=batch_id).unionByName(fresh),
+                                self.key, self.order, self.payload)
+        if self.prune is not None:
+            merged = self.prune(merged, batch_id)
+        self.state.commit(merged, batch_id)
+        state = self.state.read()
+        touched = fresh.select(*self.group).distinct()
+        recount = self.totals_fn(state.join(touched, self.group, "left_semi"))
+        kept = self.totals.read(before=batch_id).join(touched, self.group, "left_anti")
+        if self.prune is not None:
+            kept = kept.join(state.select(*self.group).distinct(), self.group, "left_semi")
+        self.totals.commit(kept.unionByName(recount), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.totals.read()
+
+    def current_state(self) -> DataFrame:
+        return self.state.read()
