@@ -272,3 +272,31 @@ SELECT basho_id, division, match_date,
        match_no, east_id, west_id, winner_id
 FROM d WHERE match_date IS NOT NULL
 """
+
+
+def award_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per athlete: titles won by division and special prizes by kind, the
+    counters kept on athlete rows when a tournament closes."""
+    t = read_table(spark, base_dir, "tournaments")
+    titles = (t.select(F.explode("yusho").alias("a")).filter(F.col("a.rikishi_id").isNotNull())
+              .select(F.col("a.rikishi_id").alias("rikishi_id"), F.col("a.type").alias("kind"), F.lit("title").alias("award")))
+    prizes = (t.select(F.explode("special_prizes").alias("a")).filter(F.col("a.rikishi_id").isNotNull())
+              .select(F.col("a.rikishi_id").alias("rikishi_id"), F.col("a.type").alias("kind"), F.lit("prize").alias("award")))
+    both = titles.unionByName(prizes)
+    return both.groupBy("rikishi_id").agg(
+        F.count_if(F.col("award") == "title").alias("yusho_count"),
+        *[F.count_if((F.col("award") == "title") & (F.col("kind") == d)).alias(f"{d.lower()}_yusho") for d in DIVISIONS],
+        F.count_if(F.col("award") == "prize").alias("sansho_count"),
+        *[F.count_if((F.col("award") == "prize") & (F.col("kind") == p)).alias(p.lower().replace("-", "_")) for p in PRIZES])
+
+
+AWARD_COUNTS_SQL = """
+WITH a AS (SELECT unnest(yusho) AS x, 'title' AS award FROM tournaments
+           UNION ALL SELECT unnest(special_prizes), 'prize' FROM tournaments),
+b AS (SELECT x.rikishi_id AS rikishi_id, x.type AS kind, award FROM a WHERE x.rikishi_id IS NOT NULL)
+SELECT rikishi_id, count(*) FILTER (WHERE award = 'title') AS yusho_count, """ + ", ".join(
+    f"count(*) FILTER (WHERE award = 'title' AND kind = '{d}') AS {d.lower()}_yusho" for d in DIVISIONS) + """,
+       count(*) FILTER (WHERE award = 'prize') AS sansho_count, """ + ", ".join(
+    f"count(*) FILTER (WHERE award = 'prize' AND kind = '{p}') AS {p.lower().replace('-', '_')}" for p in PRIZES) + """
+FROM b GROUP BY rikishi_id
+"""

@@ -62,3 +62,8 @@ def test_homepage_upsert_by_marker(spark, tmp_path):
 def test_birthplace_map_drops_unlocated(spark):
     rows = P.birthplace_map(spark, data_dir("sf0.01")).collect()
     assert rows and all(r.lat is not None and r.lng is not None for r in rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_award_counts_match_sql(spark, scale):
+    check_against_sql(spark, P.award_counts, P.AWARD_COUNTS_SQL, data_dir(scale), f"award_counts@{scale}")
