@@ -21,29 +21,37 @@ def decided_row() -> Column:
     return (F.col("winner_id") == F.col("east_id")) | (F.col("winner_id") == F.col("west_id"))
 
 
-def bout_results(records: DataFrame, with_ranks: bool = False,
-                 with_names: bool = False) -> DataFrame:
-    """One row per bout key: ``winner_id`` and ``kimarite`` of the decided
-    version (largest winner id, then largest technique, when versions
-    disagree), both null when the bout is open; ``decided`` flag.
-
+def bout_results(records: DataFrame, with_ranks: bool = False, with_names: bool = False,
+                 with_kimarite: bool = True) -> DataFrame:
+    """One row per bout key: ``winner_id`` of the decided version (largest
+    winner id when versions disagree), null when the bout is open; the
+    ``decided`` flag; and ``kimarite`` of that version (largest technique on
+    ties) unless ``with_kimarite`` is false.
+
+    Without the technique the aggregate buffer is a single long, so Spark
+    runs it as a hash aggregate; the (winner, technique) pair needs a struct
+    maximum over a string, which Spark evaluates as a sort aggregate.
     ``with_ranks`` adds ``east_rank``/``west_rank`` (smallest non-null text of
     the versions) and ``with_names`` the smallest ring names.
     """
-    aggs = [F.max(F.when(decided_row(), F.struct(F.col("winner_id").alias("w"),
-                                                 F.col("kimarite").alias("k")))).alias("_res")]
+    if with_kimarite:
+        aggs = [F.max(F.when(decided_row(), F.struct(F.col("winner_id").alias("w"),
+                                                     F.col("kimarite").alias("k")))).alias("_res")]
+    else:
+        aggs = [F.max(F.when(decided_row(), F.col("winner_id"))).alias("_w")]
     if with_ranks:
         aggs += [F.min("east_rank").alias("east_rank"), F.min("west_rank").alias("west_rank")]
     if with_names:
         aggs += [F.min("east_shikona").alias("east_shikona"), F.min("west_shikona").alias("west_shikona")]
     extra = (["east_rank", "west_rank"] if with_ranks else []) + \
             (["east_shikona", "west_shikona"] if with_names else [])
-    return (records.groupBy(*BOUT_KEY).agg(*aggs)
-            .select(*BOUT_KEY,
-                    F.col("_res.w").alias("winner_id"),
-                    F.col("_res.k").alias("kimarite"),
-                    F.col("_res").isNotNull().alias("decided"),
-                    *extra))
+    grouped = records.groupBy(*BOUT_KEY).agg(*aggs)
+    if with_kimarite:
+        result = [F.col("_res.w").alias("winner_id"), F.col("_res.k").alias("kimarite"),
+                  F.col("_res").isNotNull().alias("decided")]
+    else:
+        result = [F.col("_w").alias("winner_id"), F.col("_w").isNotNull().alias("decided")]
+    return grouped.select(*BOUT_KEY, *result, *extra)
 
 
 def decided_bouts(records: DataFrame, **kw) -> DataFrame:

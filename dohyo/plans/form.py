@@ -12,7 +12,7 @@ from dohyo.sources.tables import read_table
 
 
 def _decided_sides(spark: SparkSession, base_dir: str, dated: bool = True) -> DataFrame:
-    bouts = B.decided_bouts(read_table(spark, base_dir, "bout_records"))
+    bouts = B.decided_bouts(read_table(spark, base_dir, "bout_records"), with_kimarite=False)
     if dated:
         bouts = B.with_calendar_date(bouts).filter(F.col("match_date").isNotNull())
     return B.athlete_sides(bouts, carry=["match_date"] if dated else [])

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from dohyo.functions.columns import BOUT_KEY, bout_text_id, js_round_percent
 from dohyo.operators import predictions as P
-from dohyo.operators.bouts import bout_results
 from dohyo.sources.tables import read_table
 
 
@@ -34,8 +33,8 @@ def vote_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def vote_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """East/west percent of current picks for every voted bout."""
     counts = P.vote_counts(_picks(spark, base_dir))
-    bouts = (bout_results(read_table(spark, base_dir, "bout_records"))
-             .select(*BOUT_KEY).withColumn("match_id", bout_text_id()))
+    bouts = (read_table(spark, base_dir, "bout_records").select(*BOUT_KEY).distinct()
+             .withColumn("match_id", bout_text_id()))
     joined = bouts.join(counts, "match_id")
     per_bout = joined.groupBy(*BOUT_KEY).agg(
         F.sum(F.when(F.col("predicted_winner") == F.col("east_id"), F.col("votes")).otherwise(0)).cast("long").alias("east_votes"),

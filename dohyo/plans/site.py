@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dohyo.functions.columns import BOUT_KEY, DIVISIONS, normalise_text
+from dohyo.functions.columns import BOUT_KEY, DIVISIONS, js_round_percent, normalise_text
 from dohyo.operators import ranks as R
 from dohyo.operators.bouts import athlete_sides, bout_results, decided_bouts, decided_row, open_bouts
-from dohyo.operators.lake import exact_stats
+from dohyo.operators.lake import exact_stats, stats_file_id
 from dohyo.operators.ordering import blocked_position
 from dohyo.sources.tables import read_table
 
@@ -21,7 +21,7 @@ def enrich_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bouts of the latest tournament with both athletes' display details."""
     rec = _records(spark, base_dir)
     latest = rec.agg(F.max("basho_id")).scalar()
-    bouts = bout_results(rec.filter(F.col("basho_id") == latest), with_names=True)
+    bouts = bout_results(rec.filter(F.col("basho_id") == latest), with_names=True, with_kimarite=False)
     wr = read_table(spark, base_dir, "wrestlers")
     stats = exact_stats(read_table(spark, base_dir, "career_stats"))
     out = bouts
@@ -59,7 +59,7 @@ def missing_refs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def win_loss_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Career wins, losses and bouts per athlete, each bout counted once."""
-    sides = athlete_sides(decided_bouts(_records(spark, base_dir)))
+    sides = athlete_sides(decided_bouts(_records(spark, base_dir), with_kimarite=False))
     return (sides.groupBy("rikishi_id")
             .agg(F.sum("won").cast("long").alias("wins"), F.count_if(F.col("won") == 0).alias("losses"))
             .withColumn("bouts", F.col("wins") + F.col("losses")))
@@ -74,7 +74,7 @@ def point_lookup(spark: SparkSession, base_dir: str, ids: list[int] | None = Non
 
 def upcoming_by_rikishi(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each athlete's next open bout (either side) with its opponent."""
-    sides = athlete_sides(open_bouts(_records(spark, base_dir)))
+    sides = athlete_sides(open_bouts(_records(spark, base_dir), with_kimarite=False))
     first = F.min(F.struct("basho_id", "day", "match_no", "division", "side", "opponent_id")).alias("_n")
     return (sides.groupBy("rikishi_id").agg(first)
             .select("rikishi_id", "_n.basho_id", "_n.division", "_n.day", "_n.match_no", "_n.side",
@@ -83,7 +83,7 @@ def upcoming_by_rikishi(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def division_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bouts per tournament and division, decided and open."""
-    return (bout_results(_records(spark, base_dir))
+    return (bout_results(_records(spark, base_dir), with_kimarite=False)
             .groupBy("basho_id", "division")
             .agg(F.count(F.lit(1)).alias("bouts"), F.count_if("decided").alias("decided"))
             .withColumn("open", F.col("bouts") - F.col("decided")))
@@ -170,7 +170,8 @@ def highlighted_match(spark: SparkSession, base_dir: str, unknown_order: int = 9
     best (lowest) average rank order of its two athletes."""
     rec = _records(spark, base_dir)
     opened = open_bouts(rec.withColumn("east_rank", normalise_text("east_rank"))
-                        .withColumn("west_rank", normalise_text("west_rank")), with_ranks=True)
+                        .withColumn("west_rank", normalise_text("west_rank")), with_ranks=True,
+                        with_kimarite=False)
     latest = opened.agg(F.max("basho_id")).scalar()
     opened = opened.filter(F.col("basho_id") == latest)
     order = R.rank_order(read_table(spark, base_dir, "rank_history"), normalised=True)
@@ -328,3 +329,24 @@ SELECT u.user_id, u.username, u.country, u.created_at, u.favorite_rikishi, w.shi
        w.heya AS favorite_heya
 FROM site_users u LEFT JOIN wrestlers w ON w.id = u.favorite_rikishi
 """
+
+
+def win_pct(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Career win percentage per athlete from the crawled career totals,
+    rounded to a whole percent (halves up)."""
+    stats = read_table(spark, base_dir, "career_stats").withColumn("rikishi_id", stats_file_id())
+    best = (stats.filter(F.col("rikishi_id").isNotNull()).groupBy("rikishi_id")
+            .agg(F.max(F.struct("total_matches", "source_file", "total_wins", "total_losses")).alias("_b")))
+    w, lo = F.col("_b.total_wins"), F.col("_b.total_losses")
+    return best.select("rikishi_id", w.alias("wins"), lo.alias("losses"), js_round_percent(w, w + lo).alias("win_pct"))
+
+
+WIN_PCT_SQL = """
+WITH s AS (SELECT DISTINCT *, TRY_CAST(nullif(regexp_extract(source_file, 'rikishi_(\\d+)\\.json', 1), '') AS BIGINT) AS rikishi_id
+           FROM career_stats),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rikishi_id ORDER BY total_matches DESC NULLS LAST,
+                                                   source_file DESC) AS rn FROM s WHERE rikishi_id IS NOT NULL) WHERE rn = 1)
+SELECT rikishi_id, total_wins AS wins, total_losses AS losses,
+       CASE WHEN total_wins + total_losses > 0 THEN CAST(floor(100.0 * total_wins / (total_wins + total_losses) + 0.5) AS INT) END AS win_pct
+FROM b
+"""

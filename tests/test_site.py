@@ -20,6 +20,7 @@ CASES = [
     (P.recent_matches, P.RECENT_MATCHES_SQL),
     (P.highlighted_match, P.HIGHLIGHTED_MATCH_SQL),
     (P.user_profiles, P.USER_PROFILES_SQL),
+    (P.win_pct, P.WIN_PCT_SQL),
 ]
 
 
