@@ -147,3 +147,47 @@ def split_tags(tags) -> Column:
     """Comma list -> array of trimmed, non-empty items in order; [] for null."""
     items = F.transform(F.split(F.coalesce(_c(tags), F.lit("")), ","), lambda x: F.trim(x))
     return F.filter(items, lambda x: x != "")
+
+
+def first_non_empty(*cols) -> Column:
+    """First value that is neither null nor blank, trimmed (alias fields of
+    one entity, e.g. image url chains or id spellings)."""
+    return F.coalesce(*[empty_to_null(c) for c in cols])
+
+
+def display_name(en, jp) -> Column:
+    """'English (Japanese)', or the English name alone without a Japanese one."""
+    e, j = _c(en), _c(jp)
+    return F.when(empty_to_null(j).isNull(), e).otherwise(F.concat(e, F.lit(" ("), j, F.lit(")")))
+
+
+def match_title(east, east_rank, west, west_rank) -> Column:
+    """'east (rank) vs. west (rank)' with empty ranks left out."""
+    def part(n, r):
+        return F.when(empty_to_null(r).isNull(), _c(n)).otherwise(F.concat(_c(n), F.lit(" ("), _c(r), F.lit(")")))
+    return F.concat(part(east, east_rank), F.lit(" vs. "), part(west, west_rank))
+
+
+def predicted_side(pick, east_id, west_id, east_name=None, west_name=None) -> Column:
+    """'west' or 'east' from a model/fan pick given as 1/0, an id or a name."""
+    p = _c(pick).cast("string")
+    side = (F.when(p == _c(west_id).cast("string"), F.lit("west"))
+            .when(p == _c(east_id).cast("string"), F.lit("east"))
+            .when(p.try_cast("int") == 1, F.lit("west"))
+            .when(p.try_cast("int") == 0, F.lit("east")))
+    if east_name is not None and west_name is not None:
+        name = F.lower(F.trim(p))
+        side = (side.when(name == F.lower(F.trim(_c(west_name))), F.lit("west"))
+                .when(name == F.lower(F.trim(_c(east_name))), F.lit("east")))
+    return side
+
+
+def local_stamp(tz: str = "America/Los_Angeles") -> Column:
+    """Refresh time stamp in the site's local time zone."""
+    return F.from_utc_timestamp(F.current_timestamp(), tz)
+
+
+def add_prefix(df, prefix: str, keep: list[str] | None = None):
+    """Every column renamed ``prefix + name`` (except ``keep``)."""
+    keep = keep or []
+    return df.select(*[F.col(c) if c in keep else F.col(c).alias(prefix + c) for c in df.columns])
