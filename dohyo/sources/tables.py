@@ -34,6 +34,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     With ``dynamic=True`` only the partitions present in ``df`` are replaced,
     which is how incremental loads overwrite one tournament at a time.
     """
+    if partition_by:
+        # Rebalance on the partition columns: adaptive execution then writes
+        # few, evenly sized files per partition value and splits a hot value
+        # over several tasks instead of one task per value.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("compression", "snappy")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
