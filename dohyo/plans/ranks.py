@@ -34,10 +34,12 @@ def resolve_rank(spark: SparkSession, base_dir: str) -> DataFrame:
 def ranked_roster(spark: SparkSession, base_dir: str) -> DataFrame:
     """Athletes ranked 101-499 in the month two months before the latest
     tournament, one row each, in rank order."""
-    latest = read_table(spark, base_dir, "tournaments").agg(F.max("basho_id")).scalar()
-    target = shift_basho(latest, -2)
+    # First day of the month two months before the latest tournament, as a
+    # scalar subquery: the month becomes a date range pushed to the scan.
+    month = read_table(spark, base_dir, "tournaments").agg(
+        F.try_to_date(F.concat(shift_basho(F.max("basho_id"), -2), F.lit("01")), "yyyyMMdd")).scalar()
     hist = read_table(spark, base_dir, "rank_history")
-    rows = hist.filter((F.date_format("rank_date", "yyyyMM") == target) &
+    rows = hist.filter((F.col("rank_date") >= month) & (F.col("rank_date") < F.add_months(month, 1)) &
                        F.col("rank_value").between(101, 499) & (F.col("rank_name") != ""))
     best = (rows.groupBy("rikishi_id")
             .agg(F.min(F.struct("rank_value", "rank_name")).alias("_b"))

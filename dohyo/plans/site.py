@@ -151,10 +151,11 @@ def recent_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     rec = _records(spark, base_dir)
     tmax = read_table(spark, base_dir, "tournaments").agg(F.max("basho_id")).scalar()
     decided = rec.filter(decided_row())
-    top_decided = decided.filter(F.col("division") == "Makuuchi")
-    has_top = top_decided.filter(F.col("basho_id") == tmax).agg(F.count(F.lit(1)) > 0).scalar()
-    newest_decided = decided.agg(F.max("basho_id")).scalar()
-    target = F.when(has_top, tmax).otherwise(F.coalesce(newest_decided, tmax))
+    # One scalar subquery for the chosen tournament, so the filter below is
+    # pushed to the Parquet scan.
+    target = decided.agg(
+        F.when(F.max(F.when((F.col("division") == "Makuuchi") & (F.col("basho_id") == tmax), 1)) == 1, tmax)
+        .otherwise(F.coalesce(F.max("basho_id"), tmax))).scalar()
     bouts = bout_results(rec.filter((F.col("division") == "Makuuchi") & (F.col("basho_id") == target)))
     days = bouts.groupBy("day").agg(F.max(F.col("decided").cast("int")).alias("done"))
     current = days.agg(F.max("day")).scalar()
