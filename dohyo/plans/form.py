@@ -51,7 +51,7 @@ def recent_pace(spark: SparkSession, base_dir: str) -> DataFrame:
         .select("rikishi_id", "bouts", "wins", "pace")
 
 
-# Reference SQL (DuckDB) for the jobs above, over the raw tables as views.
+# The same results stated in SQL (DuckDB, raw tables as views), checked by the tests.
 _DECIDED_SIDES_SQL = """
 b AS (
   SELECT basho_id, division, day, match_no, east_id, west_id,

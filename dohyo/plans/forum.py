@@ -80,7 +80,7 @@ def fuzzy_search(spark: SparkSession, base_dir: str, queries: list[str] | None =
     return search(q, names)
 
 
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB, raw tables as views), checked by the tests.
 POST_VOTE_TOTALS_SQL = """
 WITH c AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id, target_id ORDER BY created_at DESC, vote_id DESC) AS rn

@@ -232,7 +232,7 @@ def birthplace_map(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.filter(F.col("lat").isNotNull())
 
 
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB, raw tables as views), checked by the tests.
 _AWARD_SQL = "coalesce(list_sort([x.rikishi_id FOR x IN {col} IF x.type = '{kind}' AND x.rikishi_id IS NOT NULL]), [])"
 _ISO = "CAST(try_strptime(split_part({c}, 'T', 1), '%Y-%m-%d') AS DATE)"
 

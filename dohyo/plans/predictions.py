@@ -99,7 +99,7 @@ def classification_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.classification_metrics(P.confusion_counts(_graded(spark, base_dir)))
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# The same results stated in SQL (DuckDB, raw tables as views), checked by the tests.
 _PICKS_SQL = """
 picks AS (
   SELECT user_id, match_id, predicted_winner, prediction_time, vote_id FROM (

@@ -95,7 +95,7 @@ def history_listing(spark: SparkSession, base_dir: str) -> DataFrame:
                        "rank_date", "rank_name", "rank_value")
 
 
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB, raw tables as views), checked by the tests.
 _RANK_ORDER_SQL = """
 names AS (
   SELECT rank_name, min(rank_value) AS rank_value FROM rank_history

@@ -195,7 +195,7 @@ def user_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
                     "favorite_shikona", "favorite_heya"))
 
 
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB, raw tables as views), checked by the tests.
 _RESULTS_SQL = """
 b AS (
   SELECT basho_id, division, day, match_no, east_id, west_id,

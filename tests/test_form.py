@@ -1,4 +1,4 @@
-"""Form series against reference SQL and hand-checked small cases."""
+"""Form series against equivalent SQL and hand-checked small cases."""
 
 import pytest
 from pyspark.sql import functions as F

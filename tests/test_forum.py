@@ -1,4 +1,4 @@
-"""Forum jobs against reference SQL; name search against brute force."""
+"""Forum jobs against equivalent SQL; name search against brute force."""
 
 import datetime as dt
 

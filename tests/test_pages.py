@@ -1,4 +1,4 @@
-"""Page jobs: award views against reference SQL, page round trips, documents."""
+"""Page jobs: award views against equivalent SQL, page round trips, documents."""
 
 import json
 

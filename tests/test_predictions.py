@@ -1,4 +1,4 @@
-"""Prediction jobs against reference SQL, plus grading rules on small rows."""
+"""Prediction jobs against equivalent SQL, plus grading rules on small rows."""
 
 import datetime as dt
 

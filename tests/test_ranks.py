@@ -1,4 +1,4 @@
-"""Rank jobs against reference SQL."""
+"""Rank jobs against equivalent SQL."""
 
 import pytest
 

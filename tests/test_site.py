@@ -1,4 +1,4 @@
-"""Site roll-up jobs against reference SQL."""
+"""Site roll-up jobs against equivalent SQL."""
 
 import pytest
 
