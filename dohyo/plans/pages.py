@@ -66,11 +66,12 @@ def titles_won(spark: SparkSession, base_dir: str) -> DataFrame:
     return e.join(fought, ["basho_id", "rikishi_id"], "left_semi").select("rikishi_id", "basho_id", "division").distinct()
 
 
-def basho_page_sections(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tournament pages as sections: one row per (tournament, division, date
-    'YYYY-MM-DD') holding that day's bouts ordered by match number."""
-    bouts = bout_results(read_table(spark, base_dir, "bout_records"))
-    start = read_table(spark, base_dir, "tournaments").select("basho_id", iso_date("start_date").alias("_s"))
+def sections_from_bouts(bouts: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """Tournament page sections from bout results (``bout_results`` with the
+    technique): one row per (tournament, division, date 'YYYY-MM-DD'), bouts
+    ordered by match number; the date is the tournament start plus day - 1,
+    else the calendar rule."""
+    start = tournaments.select("basho_id", iso_date("start_date").alias("_s"))
     dated = (bouts.join(start, "basho_id", "left")
              .withColumn("d", F.coalesce(F.date_add("_s", F.col("day") - 1), calendar_date()))
              .filter(F.col("d").isNotNull()))
@@ -80,6 +81,13 @@ def basho_page_sections(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.array_sort(F.collect_list(entry)).alias("bouts")))
 
 
+def basho_page_sections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tournament pages as sections: one row per (tournament, division, date
+    'YYYY-MM-DD') holding that day's bouts ordered by match number."""
+    return sections_from_bouts(bout_results(read_table(spark, base_dir, "bout_records")),
+                               read_table(spark, base_dir, "tournaments"))
+
+
 def basho_pages(sections: DataFrame) -> DataFrame:
     """Whole tournament documents ``{division: {date: [bout, ...]}}``; filter
     ``sections`` to the tournaments being served before calling."""
@@ -110,11 +118,10 @@ def _by_date(df: DataFrame, key: str, date_col: str, fields: list[str], name: st
     return per_day.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_d", "_v"))).alias(name))
 
 
-def rikishi_bout_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Athlete-page bout lists, one chunk per (athlete, tournament): page key
-    'YYYY-MM-DD:match_number:N' -> bout seen from that athlete."""
-    bouts = bout_results(read_table(spark, base_dir, "bout_records"), with_ranks=True)
-    start = read_table(spark, base_dir, "tournaments").select("basho_id", iso_date("start_date").alias("_s"))
+def chunks_from_bouts(bouts: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """Athlete-page bout chunks from bout results (with technique and ranks):
+    one row per (athlete, tournament), page key -> bout seen from that athlete."""
+    start = tournaments.select("basho_id", iso_date("start_date").alias("_s"))
     sides = athlete_sides(bouts.join(start, "basho_id", "left"), carry=["_s", "kimarite", "winner_id"], ranks=True)
     d = F.coalesce(F.date_add("_s", F.col("day") - 1), calendar_date())
     keyed = sides.withColumn("page_key", F.concat(F.date_format(d, "yyyy-MM-dd"), F.lit(":match_number:"),
@@ -129,6 +136,13 @@ def rikishi_bout_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("page_key", "_e"))).alias("matches"))
 
 
+def rikishi_bout_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Athlete-page bout lists, one chunk per (athlete, tournament): page key
+    'YYYY-MM-DD:match_number:N' -> bout seen from that athlete."""
+    return chunks_from_bouts(bout_results(read_table(spark, base_dir, "bout_records"), with_ranks=True),
+                             read_table(spark, base_dir, "tournaments"))
+
+
 def build_rikishi_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """One page per athlete: profile, rank/size/name histories by date,
     prizes and titles by tournament, the upcoming bout, and the number of
