@@ -7,6 +7,9 @@ Catalyst prunes the scan and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,30 +24,72 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """Read a lake table written by :func:`write_table`, keeping partition
-    discovery so partition columns come back and filters on them prune folders."""
-    return spark.read.parquet(path)
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def new_attempt() -> str:
+    """Sortable unique name for one write: UTC time stamp plus random suffix."""
+    return f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+
+
+def mark(spark: SparkSession, folder: str, name: str) -> None:
+    """Create an empty marker file ``folder/name`` (a commit record)."""
+    jvm, fs = _fs(spark, folder)
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}"), False).close()
+
+
+def marks(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the marker files in ``folder``, sorted."""
+    jvm, fs = _fs(spark, folder)
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p))
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest committed version of a lake table."""
+    names = marks(spark, f"{path.rstrip('/')}/_current")
+    return f"{path.rstrip('/')}/v-{names[-1]}" if names else None
+
+
+def read_lake(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read the current version of a lake table written by
+    :func:`write_table`. Partition discovery stays on (partition columns come
+    back and filters on them prune folders); pass ``schema`` to keep their
+    written types (a YYYYMM partition must stay text)."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no committed version under {path}")
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(version)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                dynamic: bool = False) -> None:
-    """Write a lake table as snappy Parquet, replacing earlier output.
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write a new version of a lake table as snappy Parquet and make it the
+    current one.
 
-    With ``dynamic=True`` only the partitions present in ``df`` are replaced,
-    which is how incremental loads overwrite one tournament at a time.
+    Every write goes to a fresh folder ``v-<attempt>`` and becomes current by
+    a new marker in ``_current``; earlier versions are never deleted, so a
+    failed or repeated run cannot destroy data and readers never see a
+    half-written table. Returns the version folder.
     """
+    attempt = new_attempt()
+    folder = f"{path.rstrip('/')}/v-{attempt}"
     if partition_by:
         # Rebalance on the partition columns: adaptive execution then writes
         # few, evenly sized files per partition value and splits a hot value
         # over several tasks instead of one task per value.
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite").option("compression", "snappy")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer = df.write.mode("errorifexists").option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(folder)
+    mark(df.sparkSession, f"{path.rstrip('/')}/_current", attempt)
+    return folder
 
 
 def read_bronze_json(spark: SparkSession, path: str, schema: StructType,
@@ -72,12 +117,18 @@ def split_corrupt(df: DataFrame, corrupt_column: str = "_corrupt_record") -> tup
 
 
 def land_json(df: DataFrame, path: str, key: str) -> None:
-    """Land raw documents as JSON, one folder per ``key`` value, replacing only
-    the folders of the keys present (a re-delivered snapshot replaces its copy)."""
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(key)
-       .json(path))
+    """Land raw documents as JSON, one folder per ``key`` value. Each landing
+    appends with its time stamp; the newest copy per key is the current one
+    (see :func:`latest_landed`), so nothing earlier is deleted."""
+    (df.withColumn("landed_at", F.current_timestamp())
+       .write.mode("append").partitionBy(key).json(path))
+
+
+def latest_landed(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The newest landed document per ``key``."""
+    docs = spark.read.json(path)
+    return (docs.groupBy(key).agg(F.max_by(F.struct(*[c for c in docs.columns if c != key]), "landed_at").alias("_d"))
+            .select(key, "_d.*"))
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
