@@ -20,7 +20,7 @@ from dohyo.plans import ranks as RK
 from dohyo.plans import site as SI
 from dohyo.plans import style as ST
 from dohyo.session import work_path
-from dohyo.sources.geo import coordinates
+from dohyo.sources.geo import CITY_COORDINATES, REGION_COORDINATES, coordinates
 from dohyo.sources.tables import read_table
 from dohyo.streaming.state import VersionedTable
 
@@ -314,3 +314,24 @@ SELECT rikishi_id, count(*) FILTER (WHERE award = 'title') AS yusho_count, """ +
     f"count(*) FILTER (WHERE award = 'prize' AND kind = '{p}') AS {p.lower().replace('-', '_')}" for p in PRIZES) + """
 FROM b GROUP BY rikishi_id
 """
+
+
+def _values_sql(table: dict) -> str:
+    rows = ", ".join(f"('{k}', CAST({v[0]} AS DOUBLE), CAST({v[1]} AS DOUBLE))" for k, v in table.items())
+    return f"(VALUES {rows}) AS t(place, lat, lng)"
+
+
+def _birthplace_map_sql() -> str:
+    return f"""
+WITH c AS (SELECT shusshin, count(*) AS athletes FROM wrestlers WHERE shusshin IS NOT NULL GROUP BY shusshin),
+city AS (SELECT * FROM {_values_sql(CITY_COORDINATES)}),
+region AS (SELECT * FROM {_values_sql(REGION_COORDINATES)})
+SELECT c.shusshin, c.athletes, coalesce(city.lat, region.lat) AS lat, coalesce(city.lng, region.lng) AS lng,
+       CASE WHEN city.lat IS NOT NULL THEN 'place' ELSE 'region' END AS located_by
+FROM c LEFT JOIN city ON city.place = c.shusshin
+       LEFT JOIN region ON region.place = trim(split_part(c.shusshin, ',', 1))
+WHERE coalesce(city.lat, region.lat) IS NOT NULL
+"""
+
+
+BIRTHPLACE_MAP_SQL = _birthplace_map_sql()

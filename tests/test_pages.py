@@ -13,6 +13,7 @@ CASES = [
     (P.title_names, P.TITLE_NAMES_SQL),
     (P.titles_won, P.TITLES_WON_SQL),
     (P.flatten_basho_days, P.FLATTEN_BASHO_DAYS_SQL),
+    (P.birthplace_map, P.BIRTHPLACE_MAP_SQL),
 ]
 
 
