@@ -177,3 +177,78 @@ SELECT rikishi_id, CAST(row_number() OVER (PARTITION BY rikishi_id ORDER BY rank
          rank_value ASC NULLS LAST, rank_name) AS INT) AS position, rank_date, rank_name, rank_value
 FROM h
 """
+
+
+def _newest_first(df: DataFrame, date_col: str, tie: list[str]) -> DataFrame:
+    """Distinct rows numbered per athlete, newest first (bounded per athlete:
+    one row per measurement, name change or prize)."""
+    w = Window.partitionBy("rikishi_id").orderBy(F.col(date_col).desc(), *[F.col(c).asc_nulls_last() for c in tie])
+    return df.distinct().withColumn("position", F.row_number().over(w).cast("int"))
+
+
+def measurement_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each athlete's height and weight history, newest first."""
+    m = read_table(spark, base_dir, "measurements").select("rikishi_id", "measurement_date", "height_cm", "weight_kg")
+    return _newest_first(m, "measurement_date", ["height_cm", "weight_kg"]).select(
+        "rikishi_id", "position", "measurement_date", "height_cm", "weight_kg")
+
+
+def shikona_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each athlete's ring-name changes, newest first."""
+    r = read_table(spark, base_dir, "ring_names").select("rikishi_id", "change_date", "shikona_en", "shikona_jp")
+    return _newest_first(r, "change_date", ["shikona_en", "shikona_jp"]).select(
+        "rikishi_id", "position", "change_date", "shikona_en", "shikona_jp")
+
+
+def prize_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each athlete's special prizes with the tournament's dates, newest
+    tournament first."""
+    t = read_table(spark, base_dir, "tournaments")
+    p = (t.select("basho_id", F.substring_index("start_date", "T", 1).alias("start_date"),
+                  F.explode("special_prizes").alias("p"))
+         .filter(F.col("p.rikishi_id").isNotNull())
+         .select(F.col("p.rikishi_id").alias("rikishi_id"), "basho_id",
+                 F.try_to_date("start_date", "yyyy-MM-dd").alias("start_date"), F.col("p.type").alias("prize")))
+    return _newest_first(p, "basho_id", ["prize"]).select("rikishi_id", "position", "basho_id", "start_date", "prize")
+
+
+def rikishi_listing(spark: SparkSession, base_dir: str, page: int = 1, limit: int = 500) -> DataFrame:
+    """One page of the athlete list by id (page from 1; limit default 500,
+    at most 1000), with the total number of athletes on every row."""
+    page = page if isinstance(page, int) and page >= 1 else 1
+    limit = limit if isinstance(limit, int) and 1 <= limit <= 1000 else 500
+    w = read_table(spark, base_dir, "wrestlers")
+    total = w.agg(F.count(F.lit(1))).scalar()
+    rows = w.select("id", "shikona_en", "current_rank", "heya").orderBy("id").offset((page - 1) * limit).limit(limit)
+    # One page (at most 1000 rows): numbering it in one window is bounded.
+    pos = Window.orderBy("id")
+    return rows.select((F.row_number().over(pos) + (page - 1) * limit).cast("int").alias("position"),
+                       "id", "shikona_en", "current_rank", "heya", total.alias("total"))
+
+
+MEASUREMENT_HISTORY_SQL = """
+SELECT rikishi_id, CAST(row_number() OVER (PARTITION BY rikishi_id ORDER BY measurement_date DESC,
+         height_cm ASC NULLS LAST, weight_kg ASC NULLS LAST) AS INT) AS position, measurement_date, height_cm, weight_kg
+FROM (SELECT DISTINCT rikishi_id, measurement_date, height_cm, weight_kg FROM measurements)
+"""
+
+SHIKONA_HISTORY_SQL = """
+SELECT rikishi_id, CAST(row_number() OVER (PARTITION BY rikishi_id ORDER BY change_date DESC,
+         shikona_en ASC NULLS LAST, shikona_jp ASC NULLS LAST) AS INT) AS position, change_date, shikona_en, shikona_jp
+FROM (SELECT DISTINCT rikishi_id, change_date, shikona_en, shikona_jp FROM ring_names)
+"""
+
+PRIZE_HISTORY_SQL = """
+WITH p AS (SELECT DISTINCT x.rikishi_id AS rikishi_id, basho_id,
+                  CAST(try_strptime(split_part(start_date, 'T', 1), '%Y-%m-%d') AS DATE) AS start_date, x.type AS prize
+           FROM (SELECT basho_id, start_date, unnest(special_prizes) AS x FROM tournaments) WHERE x.rikishi_id IS NOT NULL)
+SELECT rikishi_id, CAST(row_number() OVER (PARTITION BY rikishi_id ORDER BY basho_id DESC, prize ASC NULLS LAST) AS INT)
+       AS position, basho_id, start_date, prize
+FROM p
+"""
+
+RIKISHI_LISTING_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id) AS INT) AS position, id, shikona_en, current_rank, heya,
+       (SELECT count(*) FROM wrestlers) AS total
+FROM wrestlers ORDER BY id LIMIT 500
+"""

@@ -13,6 +13,10 @@ CASES = [
     (P.heya_stats, P.HEYA_STATS_SQL),
     (P.heya_ranking, P.HEYA_RANKING_SQL),
     (P.history_listing, P.HISTORY_LISTING_SQL),
+    (P.measurement_history, P.MEASUREMENT_HISTORY_SQL),
+    (P.shikona_history, P.SHIKONA_HISTORY_SQL),
+    (P.prize_history, P.PRIZE_HISTORY_SQL),
+    (P.rikishi_listing, P.RIKISHI_LISTING_SQL),
 ]
 
 
