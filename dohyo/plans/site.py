@@ -351,3 +351,38 @@ SELECT rikishi_id, total_wins AS wins, total_losses AS losses,
        CASE WHEN total_wins + total_losses > 0 THEN CAST(floor(100.0 * total_wins / (total_wins + total_losses) + 0.5) AS INT) END AS win_pct
 FROM b
 """
+
+
+def career_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per athlete and tournament fought: wins and losses of its decided
+    bouts and the rank held that tournament (rank history row of the
+    tournament month; several: smallest value, then name)."""
+    sides = athlete_sides(decided_bouts(_records(spark, base_dir), with_kimarite=False))
+    record = sides.groupBy("rikishi_id", "basho_id").agg(
+        F.sum("won").cast("long").alias("wins"), F.count_if(F.col("won") == 0).alias("losses"))
+    ranks = (read_table(spark, base_dir, "rank_history")
+             .select("rikishi_id", F.date_format("rank_date", "yyyyMM").alias("basho_id"), "rank_value", "rank_name")
+             .groupBy("rikishi_id", "basho_id")
+             .agg(F.min(F.struct(F.col("rank_value").isNull().alias("_n"), "rank_value", "rank_name")).alias("_r")))
+    return (record.join(ranks, ["rikishi_id", "basho_id"], "left")
+            .select("rikishi_id", "basho_id", F.col("_r.rank_name").alias("rank_name"),
+                    F.col("_r.rank_value").alias("rank_value"), "wins", "losses"))
+
+
+CAREER_TIMELINE_SQL = """
+WITH b AS (
+  SELECT basho_id, division, day, match_no, east_id, west_id,
+         max(CASE WHEN winner_id = east_id OR winner_id = west_id THEN winner_id END) AS winner_id
+  FROM bout_records GROUP BY ALL),
+s AS (SELECT east_id AS rikishi_id, basho_id, CAST(winner_id = east_id AS INT) AS won FROM b WHERE winner_id IS NOT NULL
+      UNION ALL SELECT west_id, basho_id, CAST(winner_id = west_id AS INT) FROM b WHERE winner_id IS NOT NULL),
+rec AS (SELECT rikishi_id, basho_id, CAST(sum(won) AS BIGINT) AS wins, count(*) FILTER (WHERE won = 0) AS losses
+        FROM s GROUP BY ALL),
+r AS (SELECT rikishi_id, basho_id, rank_name, rank_value FROM (
+        SELECT rikishi_id, strftime(rank_date, '%Y%m') AS basho_id, rank_name, rank_value,
+               row_number() OVER (PARTITION BY rikishi_id, strftime(rank_date, '%Y%m')
+                                  ORDER BY rank_value IS NULL, rank_value, rank_name) AS rn
+        FROM rank_history) WHERE rn = 1)
+SELECT rec.rikishi_id, rec.basho_id, r.rank_name, r.rank_value, rec.wins, rec.losses
+FROM rec LEFT JOIN r USING (rikishi_id, basho_id)
+"""

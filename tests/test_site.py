@@ -21,6 +21,7 @@ CASES = [
     (P.highlighted_match, P.HIGHLIGHTED_MATCH_SQL),
     (P.user_profiles, P.USER_PROFILES_SQL),
     (P.win_pct, P.WIN_PCT_SQL),
+    (P.career_timeline, P.CAREER_TIMELINE_SQL),
 ]
 
 
