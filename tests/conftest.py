@@ -25,8 +25,13 @@ RAW_TABLES = ["tournaments", "wrestlers", "career_stats", "rank_history", "measu
 
 
 def data_dir(name: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
+    """Folder of one table set below TEST_DATA_DIR (sf0.001, sf0.01, sf0.1,
+    or the small 'odd' set with nulls and repeats); tests of a set that is
+    not present are skipped."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if not os.path.isdir(path):
+        pytest.skip(f"table set {name} not present")
+    return path
 
 
 @pytest.fixture(scope="session")
