@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import check_against_sql, data_dir
 from dohyo.operators import forum as FO
@@ -85,3 +86,25 @@ def test_append_posts_keeps_rows_and_is_idempotent(spark):
     assert set(rows) == {"p1", "p2"} and rows["p1"].upvotes == 3 and rows["p2"].upvotes == 0
     assert rows["p2"].created_at is not None
     assert FO.append_posts(once, new).count() == 2
+
+
+def test_listing_paging_falls_back_on_invalid_values(spark):
+    base = data_dir("sf0.001")
+    default = [r.post_id for r in P.forum_listing(spark, base).collect()]
+    for skip, limit in ((-3, 20), ("x", 20), (0, 0), (0, 101), (0, "20")):
+        assert [r.post_id for r in P.forum_listing(spark, base, skip, limit).collect()] == default
+    page2 = P.forum_listing(spark, base, 5, 5).collect()
+    assert [r.position for r in page2] == list(range(6, 6 + len(page2)))
+
+
+def test_posts_of_matches_uuid_ignoring_case(spark, tmp_path):
+    # Posts and ids are made up for the test.
+    uid = "0A1B2C3D-4E5F-6071-8293-A4B5C6D7E8F9"
+    rows = [("p1", "discussion", None, uid.lower(), "Someone", "t"), ("p2", "comment", "p1", uid, "x", None),
+            ("p3", "comment", "p1", None, uid, None), ("p4", "discussion", None, "other", "name", "t")]
+    df = spark.createDataFrame(rows, "post_id string, kind string, discussion_id string, author_id string, "
+                                     "author_username string, title string") \
+        .withColumn("created_at", F.current_timestamp())
+    df.write.parquet(str(tmp_path / "forum_posts.parquet"))
+    assert {r.post_id for r in P.posts_of(spark, str(tmp_path), uid).collect()} == {"p1", "p2"}
+    assert {r.post_id for r in P.posts_of(spark, str(tmp_path), "name").collect()} == {"p4"}
