@@ -110,9 +110,12 @@ def read_bronze_json(spark: SparkSession, path: str, schema: StructType,
 
 
 def split_corrupt(df: DataFrame, corrupt_column: str = "_corrupt_record") -> tuple[DataFrame, DataFrame]:
-    """Split a bronze read into (good rows, quarantined raw records)."""
+    """Split a bronze read into (good rows, quarantined records). The
+    quarantined rows keep every column with the raw text in
+    ``corrupt_column`` (Spark does not allow reading that column alone
+    straight from the raw files)."""
     good = df.filter(F.col(corrupt_column).isNull()).drop(corrupt_column)
-    bad = df.filter(F.col(corrupt_column).isNotNull()).select(corrupt_column)
+    bad = df.filter(F.col(corrupt_column).isNotNull())
     return good, bad
 
 
@@ -149,3 +152,16 @@ def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str |
                   .option("lowerBound", str(lower)).option("upperBound", str(upper))
                   .option("numPartitions", str(partitions)))
     return reader.load()
+
+
+def flatten_records(df: DataFrame, column: str = "records") -> DataFrame:
+    """Explode an envelope ``{records: [{...}, ...]}`` into one row per
+    record with the record's fields as columns (other columns kept)."""
+    others = [c for c in df.columns if c != column]
+    return df.select(*others, F.explode(column).alias("_r")).select(*others, "_r.*")
+
+
+def with_file_key(df: DataFrame, pattern: str, name: str = "file_key") -> DataFrame:
+    """Add the first group of ``pattern`` matched in each row's source file
+    path (for snapshots that carry their key only in the file name)."""
+    return df.withColumn(name, F.regexp_extract(F.col("_metadata.file_path"), pattern, 1))
