@@ -239,6 +239,15 @@ def without_spans(text: str | None, spans: list[list[int]]) -> str | None:
     return b"".join([*kept, data[at:]]).decode()
 
 
+def without_contamination(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with the benchmark passages cut out of their texts."""
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([t if not s else without_spans(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
+    found = contamination(docs, items, text=text, found="__found")
+    return found.withColumn(text, cut(text, "__found.spans")).drop("__found")
+
+
 def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark passages in every document: (doc_id, n_words, n_hit, n_items,
     items_sha256, contaminated)."""

@@ -106,6 +106,31 @@ def _cuts(rated: DataFrame) -> DataFrame:
         .otherwise(F.col("coarse") * BINS + F.coalesce("fine", F.lit(-1))).alias("cut"))
 
 
+def _copied(rows: DataFrame, sized: DataFrame, share: float, weights: tuple[int, ...], most: int) -> DataFrame:
+    """Add source_size, target, taken and copies to ``rows`` (id, source, size
+    and anything else), given id, source and size of all as a stored table.
+    What is joined to the rows has one row per source."""
+    sources = stored(targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), share, weights, most)
+                     .withColumnRenamed("source", "name"), "mixing/sources")
+    placed = lambda of: of.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    sizes = stored(placed(sized).groupBy("place", "size").agg(F.count("*").alias("n")), "mixing/histogram")
+    tilt = tilts(sizes, sources, most)
+    rate = F.least(F.lit(float(most)), F.exp(F.coalesce("tilt", F.lit(0.0)) * F.col("size")))
+    part = F.col("rate") - F.col("copies")
+    # Of two documents the one with the larger part left is more likely to come first.
+    luck = F.pmod(F.xxhash64("id", "size"), F.lit(1 << 30)) / float(1 << 30) / part
+    rated = lambda of: (placed(of).join(tilt, "place", "left").withColumn("rate", rate)
+                        .withColumn("copies", F.floor(F.col("rate")))
+                        .withColumn("key", F.when((part > 0) & (F.col("size") > 0), F.floor(luck / (1 + luck) * (BINS * BINS)))))
+    cuts = stored(_cuts(rated(sized)), "mixing/cuts")
+    more = F.coalesce(F.col("key") <= F.col("cut"), F.lit(False)).cast("long")
+    return (rated(rows).join(cuts, "place", "left").withColumn("copies", F.col("copies") + more)
+            .withColumn("taken", F.col("size") * F.col("copies")))
+
+
+FACTS = ["size", "source_size", "target", "taken", "copies"]
+
+
 def mix(docs: DataFrame, id_column: str = "doc_id", source: str = "source", text: str = "text",
         share: float = SHARE, weights: tuple[int, ...] = WEIGHTS, most: int = MOST) -> DataFrame:
     """How often the mix takes every document.
@@ -116,20 +141,16 @@ def mix(docs: DataFrame, id_column: str = "doc_id", source: str = "source", text
     hash of the id, so reruns agree; rows with the same id and size share it.
     """
     sized = stored(docs.select(F.col(id_column).alias("id"), F.col(source).alias("source"), word_count(text).alias("size")), "mixing/sizes")
-    sources = stored(targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), share, weights, most), "mixing/sources")
-    placed = sized.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name", "source")
-    sizes = stored(placed.groupBy("place", "size").agg(F.count("*").alias("n")), "mixing/histogram")
-    rate = F.least(F.lit(float(most)), F.exp(F.coalesce("tilt", F.lit(0.0)) * F.col("size")))
-    part = F.col("rate") - F.col("copies")
-    # Of two documents the one with the larger part left is more likely to come first.
-    luck = F.pmod(F.xxhash64("id", "size"), F.lit(1 << 30)) / float(1 << 30) / part
-    rated = (placed.join(tilts(sizes, sources, most), "place", "left").withColumn("rate", rate)
-             .withColumn("copies", F.floor(F.col("rate")))
-             .withColumn("key", F.when((part > 0) & (F.col("size") > 0), F.floor(luck / (1 + luck) * (BINS * BINS)))))
-    more = (F.coalesce(F.col("key") <= F.col("cut"), F.lit(False))).cast("long")
-    return (rated.join(_cuts(rated), "place", "left").withColumn("copies", F.col("copies") + more)
-            .select(F.col("id").alias(id_column), "size", "source_size", "target",
-                    (F.col("size") * F.col("copies")).alias("taken"), "copies"))
+    return _copied(sized, sized, share, weights, most).select(F.col("id").alias(id_column), *FACTS)
+
+
+def mixed_documents(docs: DataFrame, id_column: str = "doc_id", source: str = "source", text: str = "text",
+                    share: float = SHARE, weights: tuple[int, ...] = WEIGHTS, most: int = MOST) -> DataFrame:
+    """``docs`` with the facts of ``mix`` in columns of their own, which
+    replace columns of the same names."""
+    kept = [c for c in docs.columns if c not in FACTS]
+    rows = docs.select(F.struct(*kept).alias("row"), F.col(id_column).alias("id"), F.col(source).alias("source"), word_count(text).alias("size"))
+    return _copied(rows, stored(rows.drop("row"), "mixing/sizes"), share, weights, most).select("row.*", *FACTS)
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -111,8 +111,23 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
             .sortWithinPartitions("free", "rest").mapInArrow(_linked, "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    width: int = 3) -> DataFrame:
+def grouped(docs: DataFrame, width: int = 3) -> DataFrame:
+    """(id, digest, fp, component_id, root) for every row of ``docs`` (id,
+    digest, text); ``root`` is the smallest fingerprint of the group."""
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in pieces(batches):
+            yield pa.record_batch([*rows.columns[:2], pa.array(fingerprints_of(data, offsets, width))], ["id", "digest", "fp"])
+
+    kinds = ", ".join(f"{n} {docs.schema[n].dataType.simpleString()}" for n in ("id", "digest"))
+    prints = stored(docs.select("id", "digest", "text").mapInArrow(hashed, f"{kinds}, fp long"), "simhash/fingerprints")
+    firsts = prints.groupBy("fp").agg(F.min("id").alias("first"))
+    roots = stored(components(fingerprint_links(prints), "simhash"), "simhash/roots")
+    named = firsts.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+    groups = named.groupBy("root").agg(F.min("first").alias("component_id"))
+    return prints.join(named.join(groups, "root").select("fp", "component_id", "root"), "fp")
+
+
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 3) -> DataFrame:
     """Fingerprint and group of every row of ``docs``.
 
     Returns (id, fingerprint, component_id), one row per input row: 16 hex
@@ -121,20 +136,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     have fingerprint zero and link like any other; a null id never names a
     group that has another id; repeated rows stay and share their group.
     """
-    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in pieces(batches):
-            yield pa.record_batch([rows.column(0), pa.array(fingerprints_of(data, offsets, width))], ["id", "fp"])
-
-    kind = docs.schema[id_column].dataType
-    prints = stored(docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-                    .mapInArrow(hashed, f"id {kind.simpleString()}, fp long"), "simhash/fingerprints")
-    firsts = prints.groupBy("fp").agg(F.min("id").alias("first"))
-    roots = stored(components(fingerprint_links(prints), "simhash"), "simhash/roots")
-    named = firsts.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
-    groups = named.groupBy("root").agg(F.min("first").alias("component_id"))
-    of_print = named.join(groups, "root").select("fp", "component_id")
-    return prints.join(of_print, "fp").select(
-        F.col("id").alias(id_column), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    found = grouped(docs.select(F.col(id_column).alias("id"), F.lit(0).alias("digest"), F.col(text_column).cast("string").alias("text")), width)
+    return found.select(F.col("id").alias(id_column), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 3) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: that with the
+    smallest id; a document without id stays only where no other has one."""
+    digest = F.xxhash64(F.col(text_column))
+    found = grouped(docs.select(F.col(id_column).alias("id"), digest.alias("digest"), F.col(text_column).cast("string").alias("text")), width)
+    kept = (found.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "digest")).alias("one"))
+            .select(F.col("one.id").alias("__id"), F.col("one.digest").alias("__digest")).distinct())
+    same = F.col(id_column).eqNullSafe(F.col("__id")) & (digest == F.col("__digest"))
+    return docs.join(kept, same).dropDuplicates(["__id", "__digest"]).drop("__id", "__digest")
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
