@@ -278,6 +278,14 @@ def without_bytes(text: str | None, spans: dict | None) -> str | None:
     return b"".join([*kept, data[at:]]).decode()
 
 
+def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with the repeated spans cut out of their texts."""
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([without_bytes(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
+    return with_repeats(docs, id_column, text, "__spans").withColumn(text, cut(text, "__spans")).drop("__spans")
+
+
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What stays of every document once repeats of 100 bytes are removed:
     (doc_id, n_bytes, n_removed, n_spans, kept_sha256)."""
