@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dohyo.session import work_path
 
 PIECE_BYTES = 1 << 21
+#: Lower-case ASCII letters, digits, and all bytes of non-ASCII characters.
+WORD_BYTES = np.isin(np.arange(256), [*range(48, 58), *range(97, 123), *range(128, 256)])
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,3 +113,10 @@ def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of the ``width`` bytes from each place on."""
     sums, down = _sums(data)
     return mixed((sums[width:] - sums[:-width]) * down[:len(sums) - width])
+
+
+def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of every word, and the number of words before each text."""
+    data = lower_ascii(data)
+    starts, ends, before = word_spans(WORD_BYTES[data], offsets)
+    return span_hashes(data, starts, ends), starts, ends, before

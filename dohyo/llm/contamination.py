@@ -22,20 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from dohyo.llm.batches import documents, lower_ascii, pieces, span_hashes, word_spans
+from dohyo.llm.batches import documents, pieces, word_spans, words_of
 
 WINDOW = 10
 #: Bytes of benchmark text searched for in one pass over the documents.
 BLOCK_BYTES = 8 << 20
 SAMPLING = 8
-_WORD = np.isin(np.arange(256), [*range(48, 58), *range(97, 123), *range(128, 256)])
-
-
-def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end of every word, and the number of words before each text."""
-    data = lower_ascii(data)
-    starts, ends, before = word_spans(_WORD[data], offsets)
-    return span_hashes(data, starts, ends), starts, ends, before
 
 
 class WaveletTree:

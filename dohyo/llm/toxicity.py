@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dohyo.llm.batches import documents, lower_ascii, pieces
+from dohyo.llm.batches import WORD_BYTES, documents, lower_ascii, pieces
 from dohyo.llm.samples import fold, labelled_sample
 
 BUCKET_BITS = 18
@@ -24,13 +24,12 @@ DIMENSIONS = 8
 SIZES = (3, 4, 5, 6)
 #: Labelled documents of each class that the model is fitted on, at most.
 TRAINING_ROWS = 2_500
-_WORD = np.isin(np.arange(256), [*range(48, 58), *range(97, 123), *range(128, 256)])
 
 
 def subwords(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of every n-gram that has no boundary inside, and its text."""
     padded = np.insert(lower_ascii(data), offsets, 32)
-    padded[~_WORD[padded]] = 32
+    padded[~WORD_BYTES[padded]] = 32
     offsets = offsets + np.arange(len(offsets))
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     text = np.r_[text, len(offsets) - 2]
