@@ -27,6 +27,15 @@ def front_coded(strings: list[bytes]) -> bytes:
     return zstandard.compress(np.uint32(len(strings)).tobytes() + heads.tobytes() + b"".join(s[n:] for s, n in zip(strings, shared)), 3)
 
 
+def packed(rows: np.ndarray) -> bytes:
+    """Rows of four integers, compressed by column."""
+    return zstandard.compress(rows.T.tobytes(), 3)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.int64).reshape(4, -1).T
+
+
 def run_of(coded: bytes) -> Iterator[tuple[int, bytes]]:
     """(common prefix with the string before, string) for each of a run."""
     data = zstandard.decompress(coded)

@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
 from dohyo.llm.batches import documents, pieces, rolling_hashes, text_bytes
-from dohyo.llm.merging import front_coded, merged, run_of
+from dohyo.llm.merging import front_coded, merged, packed, run_of, unpacked
 
 LENGTH = 100
 KMER = 24
 #: Suffixes in one sorted run.
 RUN = 300_000
-#: Text positions that the boundaries between ranges are taken from.
+#: Text positions, about, that the boundaries between ranges are taken from.
 SPLIT_SAMPLE = 10_000
 #: LENGTH-byte strings that are compared at once.
 STRINGS = 1 << 21
@@ -114,16 +114,16 @@ def _sorted_runs(splits: list[bytes]):
             else:
                 kept.append(i)
         if spans:
-            yield pa.record_batch([[hash(spans[0]) % (len(splits) + 1)], pa.array([None], pa.binary()), [_joined(spans).tobytes()]], names)
+            yield pa.record_batch([[hash(spans[0]) % (len(splits) + 1)], pa.array([None], pa.binary()), [packed(_joined(spans))]], names)
         for part, members in groupby(kept, lambda i: bisect_right(splits, found.strings[i][:KMER])):
             members = list(members)
             facts = np.array([(*found.origin[i], found.left[i]) for i in members], np.int64)
-            yield pa.record_batch([[part], [front_coded([found.strings[i] for i in members])], [facts.tobytes()]], names)
+            yield pa.record_batch([[part], [front_coded([found.strings[i] for i in members])], [packed(facts)]], names)
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = _Suffixes()
         for batch in batches:
-            for key, digest, text, parts in zip(*(c.to_pylist() for c in batch.columns)):
+            for key, digest, text, parts in zip(*(batch.column(i).to_pylist() for i in range(4))):
                 found.add(text.encode(), parts, NO_ID if key is None else key, digest)
                 if len(found.strings) >= RUN:
                     yield from settled(found)
@@ -183,7 +183,7 @@ def _merged_range(table: pa.Table) -> pa.Table:
     """Merge one range of the order and list the spans to remove."""
     done, runs, facts = [], [], []
     for strings, fact in zip(table["strings"].to_pylist(), table["facts"].to_pylist()):
-        fact = np.frombuffer(fact, np.int64).reshape(-1, 4)
+        fact = unpacked(fact)
         if strings is None:
             done.append(fact)
         else:
@@ -222,47 +222,51 @@ def _merged_range(table: pa.Table) -> pa.Table:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(id, digest, spans) of the documents with repeats; ``docs`` has an
-    integer id, the digest of the text, and the text. Spans may touch."""
+    """(of, spans): for the ids of documents with repeats, an array of (digest,
+    start, end), which may touch. ``docs`` has an integer id, the digest of the
+    text, the text and the rest of the row."""
     spark = docs.sparkSession
     parts = docs.select("id", "text").mapInArrow(_anchored, "id long, part long, hash long")
     again = parts.withColumn("n", F.count("*").over(W.partitionBy("hash"))).filter("n > 1")
     wanted = again.groupBy(F.col("id").alias("of")).agg(F.collect_list("part").alias("parts"))
-    around = docs.join(wanted, F.col("id").eqNullSafe(F.col("of"))).select("id", "digest", "text", "parts")
+    # The rest of the row goes along, so that this shuffle of the texts serves the caller's join too.
+    around = docs.join(wanted, F.col("id").eqNullSafe(F.col("of"))).select("id", "digest", "text", "parts", "rest")
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     place = F.pmod("digest", F.greatest(F.length("text") - KMER, F.lit(1))).cast("int") + 1
-    sample = docs.select("digest", F.substring("text", place, F.lit(KMER)).alias("s")).orderBy(F.xxhash64("digest")).limit(SPLIT_SAMPLE)
+    one_in = 1 + docs.count() // SPLIT_SAMPLE
+    sample = docs.filter(F.pmod(F.xxhash64("digest"), F.lit(one_in)) == 0).select(F.substring("text", place, F.lit(KMER)).alias("s"))
     starts = sorted({r.s.encode()[:KMER] for r in sample.select("s").collect()})
     splits = starts[::max(1, len(starts) // ranges)][1:]
     return (around.mapInArrow(_sorted_runs(splits), "range long, strings binary, facts binary")
             .groupBy("range").applyInArrow(_merged_range, "id long, digest long, start long, end long")
-            .groupBy("id", "digest").agg(F.struct(F.collect_list("start").alias("start"), F.collect_list("end").alias("end")).alias("spans")))
+            .groupBy(F.when(F.col("id") != NO_ID, F.col("id")).alias("of"))
+            .agg(F.collect_list(F.struct("digest", "start", "end")).alias("spans")))
 
 
-def _runs_of(spans: dict | None, digest: int = 0) -> list[tuple[int, int]]:
-    if not spans:
-        return []
-    starts, ends = spans["start"], spans["end"]
-    return [(s, e) for _, _, s, e in _joined([(0, 0, s, e) for s, e in zip(starts, ends)]).tolist()]
+def _runs_of(spans: list[dict] | None) -> list[tuple[int, int]]:
+    return [(s, e) for _, _, s, e in _joined([(0, 0, x["start"], x["end"]) for x in spans or []]).tolist()]
 
 
 def with_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", spans: str = "spans") -> DataFrame:
     """Every row of ``docs`` with the byte spans of its text that repeat an
-    earlier one, as a struct of starts and ends, null where there are none.
+    earlier one, as an array of (digest, start, end) that may touch; null or
+    empty where there are none.
 
     Earlier means a smaller id, or an earlier start in the same document; a
     null id comes first of all. Rows with the same id and the same text are
     one document; of different texts with one id, an arbitrary but fixed one
     comes first. Null and short texts have no spans.
     """
-    plain = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    found = repeated_spans(plain.select("id", F.xxhash64("text").alias("digest"), "text"))
-    found = found.select(F.when(F.col("id") != NO_ID, F.col("id")).alias("__id"), F.col("digest").alias("__digest"), F.col("spans").alias(spans))
-    return docs.join(found, F.col(id_column).cast("long").eqNullSafe(F.col("__id"))
-                     & (F.xxhash64(F.coalesce(F.col(text), F.lit(""))) == F.col("__digest")), "left").drop("__id", "__digest")
+    known = F.coalesce(F.col(text), F.lit(""))
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(known).alias("digest"), known.alias("text"),
+                       F.struct(*[c for c in docs.columns if c != text], F.col(text).isNull().alias("__none")).alias("rest"))
+    found = (rows.join(repeated_spans(rows), F.col("id").eqNullSafe(F.col("of")), "left")
+             .withColumn("own", F.filter("spans", lambda x: x["digest"] == F.col("digest"))).select("text", "rest", "own"))
+    return found.select(*[F.when(~F.col("rest.__none"), F.col("text")).alias(c) if c == text else F.col("rest")[c].alias(c) for c in docs.columns],
+                        F.col("own").alias(spans))
 
 
-def without_bytes(text: str | None, spans: dict | None) -> str | None:
+def without_bytes(text: str | None, spans: list[dict] | None) -> str | None:
     """The text without its repeated spans; a character that lies partly in a
     span stays."""
     if text is None or not spans:

@@ -61,13 +61,13 @@ def test_other_columns_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, digest string, id int")
     got = with_repeats(docs)
     assert got.columns == ["doc_id", "text", "digest", "id", "spans"]
-    assert {r.doc_id: without_bytes(r.text, r.spans and r.spans.asDict()) for r in got.collect()}[2] == ""
+    assert {r.doc_id: without_bytes(r.text, r.spans) for r in got.collect()}[2] == ""
     assert with_repeats(docs.limit(0)).count() == 0
 
 
 def test_removal_keeps_whole_characters():
-    assert without_bytes("aéb", {"start": [2], "end": [4]}) == "aé"
-    assert without_bytes("aéb", {"start": [0], "end": [2]}) == "éb"
+    assert without_bytes("aéb", [{"start": 2, "end": 4}]) == "aé"
+    assert without_bytes("aéb", [{"start": 0, "end": 2}]) == "éb"
     assert without_bytes(None, None) is None
 
 
