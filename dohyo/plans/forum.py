@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from dohyo.functions.columns import UUID_PATTERN, split_tags
 from dohyo.operators import forum as FO
 from dohyo.operators.search import fuzzy_search as search
-from dohyo.sources.tables import read_table
+from dohyo.session import work_path
+from dohyo.sources.tables import new_attempt, read_table
+from dohyo.streaming.state import VersionedTable, run_until_done, stream_table
+
+POST_SCHEMA = StructType([StructField(name, TimestampType() if name == "created_at" else StringType()) for name in (
+    "post_id", "kind", "discussion_id", "parent_id", "author_id", "author_username", "title", "body", "tags", "created_at")])
 
 
 def normalise_posts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -16,6 +22,39 @@ def normalise_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return FO.normalise_posts(read_table(spark, base_dir, "forum_posts"))
 
 
+def append_posts(spark: SparkSession, base_dir: str, work: str | None = None,
+                 files_per_batch: int | None = None, trigger: dict | None = None) -> DataFrame:
+    """Take in submitted discussions and comments as a stream and return the
+    stored posts.
+
+    A discussion needs a title and a body, a comment a body and an accepted
+    discussion, which may come later; the comment waits for it. What can never
+    be accepted is set aside under ``rejected``. Batches only add to the stored
+    submissions, so replays and the order of arrival change nothing.
+    """
+    work = work or work_path(spark, "forum/posts")
+    sent = VersionedTable(spark, f"{work}/submissions", POST_SCHEMA)
+    filled = lambda name: F.coalesce(F.col(name) != "", F.lit(False))
+    sound = filled("body") & F.when(F.col("kind") == "discussion", filled("title")).when(
+        F.col("kind") == "comment", F.col("discussion_id").isNotNull()).otherwise(False)
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        stored = sent.read(before=batch_id)
+        fresh = batch.dropDuplicates(["post_id"]).join(stored.select("post_id"), "post_id", "left_anti")
+        fresh.filter(~F.coalesce(sound, F.lit(False))).write.mode("append").parquet(f"{work}/rejected/batch={batch_id}/{new_attempt()}")
+        sent.commit(stored.unionByName(fresh.filter(sound)), batch_id)
+
+    run_until_done(stream_table(spark, base_dir, "forum_posts", POST_SCHEMA, files_per_batch), take_in, f"{work}/checkpoint", trigger)
+    posts = sent.read()
+    open_ = posts.filter("kind = 'discussion'").select(F.col("post_id").alias("discussion_id"))
+    accepted = posts.filter("kind = 'discussion'").unionByName(posts.filter("kind = 'comment'").join(open_, "discussion_id", "left_semi"))
+    name = F.col("author_username")
+    return accepted.select("post_id", "kind", "discussion_id", "parent_id", "author_id",
+                           F.when(name != "", name).otherwise("anonymous").alias("author"), "title", "body",
+                           F.coalesce(split_tags("tags"), F.array().cast("array<string>")).alias("tags"), "created_at",
+                           F.lit(0).cast("long").alias("upvotes"), F.lit(0).cast("long").alias("downvotes"))
+
+
 def post_vote_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Up/down totals per discussion and comment, each user's latest vote
     counting once."""
@@ -33,7 +72,7 @@ def num_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def comment_tree(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every discussion's comments as a tree: parent, depth, display order."""
-    return FO.comment_tree(spark, read_table(spark, base_dir, "forum_posts"))
+    return FO.comment_tree(read_table(spark, base_dir, "forum_posts"))
 
 
 def posts_of(spark: SparkSession, base_dir: str, who: str = "user0_1") -> DataFrame:
@@ -139,3 +178,13 @@ SELECT post_id, discussion_id, parent, CAST(depth AS INT) AS depth,
        CAST(row_number() OVER (PARTITION BY discussion_id ORDER BY path) AS INT) AS position
 FROM walk
 """
+
+APPEND_POSTS_SQL = """
+WITH d AS (SELECT post_id FROM forum_posts WHERE kind = 'discussion' AND title <> '' AND body <> '')
+SELECT post_id, kind, discussion_id, parent_id, author_id,
+       CASE WHEN author_username <> '' THEN author_username ELSE 'anonymous' END AS author, title, body,
+       coalesce([trim(x) FOR x IN string_split(tags, ',') IF trim(x) <> ''], []) AS tags, created_at,
+       0::BIGINT AS upvotes, 0::BIGINT AS downvotes
+FROM forum_posts
+WHERE post_id IN (SELECT post_id FROM d) OR kind = 'comment' AND body <> '' AND discussion_id IN (SELECT post_id FROM d)
+"""

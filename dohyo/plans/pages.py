@@ -20,7 +20,6 @@ from dohyo.plans import ranks as RK
 from dohyo.plans import site as SI
 from dohyo.plans import style as ST
 from dohyo.session import work_path
-from dohyo.sources.geo import CITY_COORDINATES, REGION_COORDINATES, coordinates
 from dohyo.sources.tables import read_table
 from dohyo.streaming.state import VersionedTable
 
@@ -230,20 +229,13 @@ def featured_bout_card(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def birthplace_map(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Athletes per birthplace with map coordinates (exact place first,
-    else its prefecture or country); places without coordinates dropped."""
+    """Athletes per birthplace with the map coordinates that the gazetteer
+    (``places``) gives for it; places without coordinates are dropped."""
     counts = (read_table(spark, base_dir, "wrestlers").filter(F.col("shusshin").isNotNull())
               .groupBy("shusshin").agg(F.count(F.lit(1)).alias("athletes")))
-    city, region = coordinates(spark)
-    c = city.select(F.col("place").alias("shusshin"), F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
-    r = region.select(F.col("place").alias("_region"), F.col("lat").alias("r_lat"), F.col("lng").alias("r_lng"))
-    # Both coordinate tables are small and fixed in size: broadcast them.
-    out = (counts.withColumn("_region", F.trim(F.substring_index("shusshin", ",", 1)))
-           .join(F.broadcast(c), "shusshin", "left").join(F.broadcast(r), "_region", "left")
-           .select("shusshin", "athletes", F.coalesce("c_lat", "r_lat").alias("lat"),
-                   F.coalesce("c_lng", "r_lng").alias("lng"),
-                   F.when(F.col("c_lat").isNotNull(), F.lit("place")).otherwise(F.lit("region")).alias("located_by")))
-    return out.filter(F.col("lat").isNotNull())
+    located = read_table(spark, base_dir, "places").dropna().groupBy(F.col("place").alias("shusshin")).agg(
+        F.min(F.struct("latitude", "longitude")).alias("at"))
+    return counts.join(located, "shusshin").select("shusshin", "athletes", "at.latitude", "at.longitude")
 
 
 # The same results stated in SQL (DuckDB, raw tables as views), checked by the tests.
@@ -315,23 +307,8 @@ SELECT rikishi_id, count(*) FILTER (WHERE award = 'title') AS yusho_count, """ +
 FROM b GROUP BY rikishi_id
 """
 
-
-def _values_sql(table: dict) -> str:
-    rows = ", ".join(f"('{k}', CAST({v[0]} AS DOUBLE), CAST({v[1]} AS DOUBLE))" for k, v in table.items())
-    return f"(VALUES {rows}) AS t(place, lat, lng)"
-
-
-def _birthplace_map_sql() -> str:
-    return f"""
-WITH c AS (SELECT shusshin, count(*) AS athletes FROM wrestlers WHERE shusshin IS NOT NULL GROUP BY shusshin),
-city AS (SELECT * FROM {_values_sql(CITY_COORDINATES)}),
-region AS (SELECT * FROM {_values_sql(REGION_COORDINATES)})
-SELECT c.shusshin, c.athletes, coalesce(city.lat, region.lat) AS lat, coalesce(city.lng, region.lng) AS lng,
-       CASE WHEN city.lat IS NOT NULL THEN 'place' ELSE 'region' END AS located_by
-FROM c LEFT JOIN city ON city.place = c.shusshin
-       LEFT JOIN region ON region.place = trim(split_part(c.shusshin, ',', 1))
-WHERE coalesce(city.lat, region.lat) IS NOT NULL
+BIRTHPLACE_MAP_SQL = """
+SELECT w.shusshin, count(*) AS athletes, any_value(p.latitude) AS latitude, any_value(p.longitude) AS longitude
+FROM wrestlers w JOIN places p ON p.place = w.shusshin
+WHERE p.latitude IS NOT NULL AND p.longitude IS NOT NULL GROUP BY w.shusshin
 """
-
-
-BIRTHPLACE_MAP_SQL = _birthplace_map_sql()

@@ -10,6 +10,7 @@ from dohyo.operators import ranks as R
 from dohyo.operators.bouts import athlete_sides, bout_results, decided_bouts, decided_row, open_bouts
 from dohyo.operators.lake import exact_stats, stats_file_id
 from dohyo.operators.ordering import blocked_position
+from dohyo.operators.retention import retain_tokens as retained
 from dohyo.sources.tables import read_table
 
 
@@ -195,6 +196,13 @@ def user_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
                     "favorite_shikona", "favorite_heya"))
 
 
+def retain_tokens(spark: SparkSession, base_dir: str, days: int = 30) -> DataFrame:
+    """Login tokens that the daily clean-up keeps. The newest token's time
+    stands for today, so a run on the same table gives the same rows."""
+    tokens = read_table(spark, base_dir, "refresh_tokens")
+    return retained(tokens, tokens.agg(F.max("created_at")).scalar(), days)
+
+
 # The same results stated in SQL (DuckDB, raw tables as views), checked by the tests.
 _RESULTS_SQL = """
 b AS (
@@ -386,3 +394,9 @@ r AS (SELECT rikishi_id, basho_id, rank_name, rank_value FROM (
 SELECT rec.rikishi_id, rec.basho_id, r.rank_name, r.rank_value, rec.wins, rec.losses
 FROM rec LEFT JOIN r USING (rikishi_id, basho_id)
 """
+
+RETAIN_TOKENS_SQL = """
+WITH t AS (SELECT max(created_at) - INTERVAL 30 DAY AS cut FROM refresh_tokens)
+SELECT r.* FROM refresh_tokens r, t
+WHERE NOT coalesce(revoked AND created_at < cut, false) AND NOT coalesce(expires_at < cut, false)
+"""

@@ -21,7 +21,7 @@ time.tzset()
 
 RAW_TABLES = ["tournaments", "wrestlers", "career_stats", "rank_history", "measurements",
               "ring_names", "bout_records", "webhook_events", "site_users", "vote_events",
-              "forum_posts", "post_votes"]
+              "forum_posts", "post_votes", "places", "refresh_tokens", "crawl_files"]
 
 
 def data_dir(name: str) -> str:

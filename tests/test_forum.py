@@ -17,6 +17,7 @@ CASES = [
     (P.posts_of, P.POSTS_OF_SQL),
     (P.forum_listing, P.FORUM_LISTING_SQL),
     (P.comment_tree, P.COMMENT_TREE_SQL),
+    (P.append_posts, P.APPEND_POSTS_SQL),
 ]
 
 
@@ -26,6 +27,45 @@ def test_forum_jobs_match_sql(spark, job, sql, scale):
     check_against_sql(spark, job, sql, data_dir(scale), f"{job.__name__}@{scale}")
 
 
+def _threaded(posts):
+    """Depth and position of every comment by a plain walk."""
+    by_id = {p["post_id"]: p for p in posts}
+    below, out = {}, {}
+    for p in posts:
+        up = by_id.get(p["parent_id"]) if p["parent_id"] != p["post_id"] else None
+        up = up["post_id"] if up and up["discussion_id"] == p["discussion_id"] else None
+        below.setdefault((p["discussion_id"], up), []).append(p)
+    for group in {d for d, up in below if up is None}:
+        place, todo = 0, [(p, 0) for p in sorted(below[group, None], key=lambda p: (p["created_at"], p["post_id"]), reverse=True)]
+        while todo:
+            p, depth = todo.pop()
+            place += 1
+            out[p["post_id"]] = (depth, place)
+            todo += [(c, depth + 1) for c in sorted(below.get((group, p["post_id"]), []), key=lambda p: (p["created_at"], p["post_id"]), reverse=True)]
+    return out
+
+
+def test_comment_tree_deep_cyclic_and_self_parented(spark):
+    import datetime as dt
+    import random
+    rng = random.Random(1)
+    parents = {f"c{i}": f"c{i - 1}" if i < 300 else rng.choice([None, "gone", f"c{rng.randrange(i)}"]) for i in range(600)}
+    parents |= {"c0": "c0", "x": "y", "y": "x", "z": "x"}
+    posts = [{"post_id": k, "kind": "comment", "discussion_id": "d2" if k > "c5" and k < "c6" else "d1", "parent_id": v,
+              "created_at": dt.datetime(2026, 1, 1) + dt.timedelta(seconds=rng.randrange(200))} for k, v in parents.items()]
+    rows = spark.createDataFrame(posts, "post_id string, kind string, discussion_id string, parent_id string, created_at timestamp")
+    got = {r.post_id: (r.depth, r.position) for r in FO.comment_tree(rows).collect()}
+    assert got == _threaded(posts) and not {"x", "y", "z"} & set(got)
+
+
+def test_comment_tree_over_a_million_comments(spark):
+    n = 1_050_000
+    rows = spark.range(n).selectExpr("cast(id as string) post_id", "'comment' kind", "'d' || id % 150000 discussion_id",
+                                     "if(id < 150000, null, cast(id - 150000 as string)) parent_id", "timestamp_seconds(id) created_at")
+    got = FO.comment_tree(rows).selectExpr("count(*)", "max(depth)", "sum(cast(position = depth + 1 as int))").first()
+    assert tuple(got) == (n, n // 150_000 - 1, n)
+
+
 def _lev(a, b):
     prev = list(range(len(b) + 1))
     for i, ca in enumerate(a, 1):
@@ -75,17 +115,15 @@ def test_fuzzy_search_on_tables(spark):
     assert got == _brute(ring, names)
 
 
-def test_append_posts_keeps_rows_and_is_idempotent(spark):
-    t = dt.datetime(2026, 1, 1)
-    old = spark.createDataFrame([("p1", "discussion", t, 3, 1)],
-                                "post_id string, kind string, created_at timestamp, upvotes long, downvotes long")
-    new = spark.createDataFrame([("p2", "comment", None), ("p1", "discussion", t)],
-                                "post_id string, kind string, created_at timestamp")
-    once = FO.append_posts(old, new)
-    rows = {r.post_id: r for r in once.collect()}
-    assert set(rows) == {"p1", "p2"} and rows["p1"].upvotes == 3 and rows["p2"].upvotes == 0
-    assert rows["p2"].created_at is not None
-    assert FO.append_posts(once, new).count() == 2
+def test_posts_arrive_in_any_order_and_again(spark, tmp_path):
+    """The landed posts in three parts, comments first, then one part again."""
+    posts = spark.read.parquet(f"{data_dir('odd')}/forum_posts.parquet")
+    want = P.append_posts(spark, data_dir("odd")).collect()
+    parts = [posts.filter("kind = 'comment'"), posts.filter("kind = 'discussion'"), posts.filter("kind = 'comment'")]
+    for number, part in enumerate(parts):
+        part.write.parquet(f"{tmp_path}/landing/forum_posts{number}.parquet")
+        got = P.append_posts(spark, f"{tmp_path}/landing", work=f"{tmp_path}/work")
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want))
 
 
 def test_listing_paging_falls_back_on_invalid_values(spark):

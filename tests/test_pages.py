@@ -61,8 +61,9 @@ def test_homepage_upsert_by_marker(spark, tmp_path):
 
 
 def test_birthplace_map_drops_unlocated(spark):
-    rows = P.birthplace_map(spark, data_dir("sf0.01")).collect()
-    assert rows and all(r.lat is not None and r.lng is not None for r in rows)
+    base = data_dir("sf0.01")
+    got = check_against_sql(spark, P.birthplace_map, P.BIRTHPLACE_MAP_SQL, base)
+    assert got and all(None not in row for row in got)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

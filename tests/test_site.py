@@ -22,6 +22,7 @@ CASES = [
     (P.user_profiles, P.USER_PROFILES_SQL),
     (P.win_pct, P.WIN_PCT_SQL),
     (P.career_timeline, P.CAREER_TIMELINE_SQL),
+    (P.retain_tokens, P.RETAIN_TOKENS_SQL),
 ]
 
 
