@@ -34,7 +34,7 @@ def append_posts(spark: SparkSession, base_dir: str, work: str | None = None,
     """
     work = work or work_path(spark, "forum/posts")
     sent = VersionedTable(spark, f"{work}/submissions", POST_SCHEMA)
-    filled = lambda name: F.coalesce(F.col(name) != "", F.lit(False))
+    filled = lambda name: F.coalesce(F.col(name) != "", F.lit(False))
     sound = filled("body") & F.when(F.col("kind") == "discussion", filled("title")).when(
         F.col("kind") == "comment", F.col("discussion_id").isNotNull()).otherwise(False)
 

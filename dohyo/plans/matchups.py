@@ -32,7 +32,7 @@ def matchup_features(spark: SparkSession, base_dir: str) -> DataFrame:
     joined once per side."""
     bouts = decided_bouts(read_table(spark, base_dir, "bout_records"))
     stats = exact_stats(read_table(spark, base_dir, "career_stats"))
-    ratio = lambda a, b: F.when(F.col(b) != 0, F.col(a) / F.col(b))
+    ratio = lambda a, b: F.when(F.col(b) != 0, F.col(a) / F.col(b))
     athletes = specialist_labels(bouts).join(stats, "rikishi_id", "full").select(
         "rikishi_id", *[(F.col("label") == c).cast("int").alias(c) for c in CLASSES],
         ratio("total_wins", "total_matches").alias("win_rate"), ratio("makuuchi_wins", "makuuchi_basho").alias("top_wins"))

@@ -89,7 +89,7 @@ def rows_of_duck(con, sql):
 
 
 def assert_same_rows(got, want, context=""):
-    key = lambda r: tuple((x is None, repr(x)) for x in r)
+    key = lambda r: tuple((x is None, repr(x)) for x in r)
     g, w = sorted(got, key=key), sorted(want, key=key)
     assert len(g) == len(w), f"{context}: {len(g)} rows vs {len(w)} expected"
     for a, b in zip(g, w):

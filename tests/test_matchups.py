@@ -17,7 +17,7 @@ def test_head_to_head_matches_sql(spark, scale):
 
 
 def test_matchup_features_follow_wins_by_class(spark, tmp_path):
-    bout = lambda no, east, west, winner, kimarite: ("202501", "Juryo", 1, no, east, west, winner, kimarite)
+    bout = lambda no, east, west, winner, kimarite: ("202501", "Juryo", 1, no, east, west, winner, kimarite)
     bouts = [bout(1, 1, 2, 1, "oshidashi"), bout(2, 1, 3, 1, "oshitaoshi"), bout(3, 1, 2, 1, "yorikiri"), bout(4, 2, 3, 2, "yorikiri"),
              bout(5, 2, 1, 2, "oshidashi"), bout(6, 3, 4, 0, ""), bout(7, 4, 3, 4, "")]
     spark.createDataFrame(bouts, "basho_id string, division string, day int, match_no int, east_id long, west_id long, winner_id long, "
@@ -27,14 +27,14 @@ def test_matchup_features_follow_wins_by_class(spark, tmp_path):
                                  "struct<Makuuchi:long>, basho_by_division struct<Makuuchi:long>").write.parquet(f"{tmp_path}/career_stats.parquet")
     got = {r.match_no: r for r in matchups.matchup_features(spark, str(tmp_path)).collect()}
     assert sorted(got) == [1, 2, 3, 4, 5, 7]
-    side = lambda r, s: tuple(r[f"{s}_{n}"] for n in ("oshi", "yotsu", "other", "win_rate", "top_wins"))
+    side = lambda r, s: tuple(r[f"{s}_{n}"] for n in ("oshi", "yotsu", "other", "win_rate", "top_wins"))
     assert side(got[1], "east") == (1, 0, 0, 0.75, 1.5) and side(got[1], "west") == (0, 0, 1, None, None)
     assert side(got[7], "east") == side(got[7], "west") == (None,) * 5
 
 
 def _plain_records(base, spark):
     """Good records of the crawled files, read with the json module."""
-    whole = lambda v: isinstance(v, int) and not isinstance(v, bool) or isinstance(v, str) and v.lstrip("-").isdigit()
+    whole = lambda v: isinstance(v, int) and not isinstance(v, bool) or isinstance(v, str) and v.lstrip("-").isdigit()
     out = set()
     for row in spark.read.parquet(f"{base}/crawl_files.parquet").collect():
         try:
