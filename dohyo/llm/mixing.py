@@ -93,7 +93,7 @@ def _cuts(rated: DataFrame) -> DataFrame:
     allow. Two histograms of the keys, coarse and then fine, find the cut."""
     spare = rated.groupBy("place").agg((F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("left"))
     open_ = rated.filter("key IS NOT NULL").withColumns({"coarse": F.expr(f"key div {BINS}"), "fine": F.expr(f"key % {BINS}")})
-    running = lambda bin_: F.sum("words").over(W.partitionBy("place").orderBy(bin_))
+    running = lambda bin_: F.sum("words").over(W.partitionBy("place").orderBy(bin_))
     coarse = (open_.groupBy("place", "coarse").agg(F.sum("size").alias("words")).withColumn("sum", running("coarse")).join(spare, "place")
               .groupBy("place", "left").agg(F.min(F.when(F.col("sum") > F.col("left"), F.col("coarse"))).alias("coarse"),
                                             F.max(F.when(F.col("sum") <= F.col("left"), F.col("sum"))).alias("used"))
@@ -112,14 +112,14 @@ def _copied(rows: DataFrame, sized: DataFrame, share: float, weights: tuple[int,
     What is joined to the rows has one row per source."""
     sources = stored(targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), share, weights, most)
                      .withColumnRenamed("source", "name"), "mixing/sources")
-    placed = lambda of: of.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    placed = lambda of: of.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     sizes = stored(placed(sized).groupBy("place", "size").agg(F.count("*").alias("n")), "mixing/histogram")
     tilt = tilts(sizes, sources, most)
     rate = F.least(F.lit(float(most)), F.exp(F.coalesce("tilt", F.lit(0.0)) * F.col("size")))
     part = F.col("rate") - F.col("copies")
     # Of two documents the one with the larger part left is more likely to come first.
     luck = F.pmod(F.xxhash64("id", "size"), F.lit(1 << 30)) / float(1 << 30) / part
-    rated = lambda of: (placed(of).join(tilt, "place", "left").withColumn("rate", rate)
+    rated = lambda of: (placed(of).join(tilt, "place", "left").withColumn("rate", rate)
                         .withColumn("copies", F.floor(F.col("rate")))
                         .withColumn("key", F.when((part > 0) & (F.col("size") > 0), F.floor(luck / (1 + luck) * (BINS * BINS)))))
     cuts = stored(_cuts(rated(sized)), "mixing/cuts")

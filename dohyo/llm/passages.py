@@ -165,7 +165,7 @@ def near_duplicate_passages(docs: DataFrame, id_column: str = "doc_id", text: st
     plain = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).filter("id IS NOT NULL")
     # One shuffle by the smallest shingle serves both groupings below.
     windows = plain.mapInArrow(_windows, "key long, id long, place long, right long, left long").repartition("key")
-    near = lambda side: F.shiftrightunsigned(side, 40)
+    near = lambda side: F.shiftrightunsigned(side, 40)
     one = F.struct("id", "place", "right", "left")
     for side in ("right", "left"):
         # The same 18 shingles follow the smallest one, or stand before it.

@@ -67,7 +67,7 @@ def _linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, drop, fp = group[many], drop[many], fp[many]
         low, high = np.array(_FREE).T
         raw = fp.view(np.uint64)
-        byte = lambda at: (raw >> (8 * at[drop]).astype(np.uint64)) & np.uint64(255)
+        byte = lambda at: (raw >> (8 * at[drop]).astype(np.uint64)) & np.uint64(255)
         code = (group << 16) | (byte(high) << np.uint64(8) | byte(low)).astype(np.int64)
         order = np.argsort(code, kind="stable")
         code, fp = code[order], fp[order]

@@ -136,7 +136,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     kinds = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.binary()]
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batch_of = lambda rows: pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+        batch_of = lambda rows: pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
         for batch in batches:
             for archive in batch.column(0):
                 rows = []
@@ -163,7 +163,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     facts = ["page_id", "url", "type", "digest", "refers_to"]
     part = F.struct("number", "block")
     single = found.filter("number = 0").select(*facts, "total", F.array(part).alias("parts"))
-    first = lambda name: F.max(F.when(F.col("number") == 1, F.col(name))).alias(name)
+    first = lambda name: F.max(F.when(F.col("number") == 1, F.col(name))).alias(name)
     split = (found.filter("number > 0").groupBy("origin")
              .agg(*map(first, facts), F.max("total").alias("total"), F.sort_array(F.collect_list(part)).alias("parts"))
              .filter("type IS NOT NULL").select(*facts, "total", "parts"))

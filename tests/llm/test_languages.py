@@ -46,7 +46,7 @@ def test_texts_without_letters(spark, learned):
 def test_trigrams_match_direct_count():
     texts = ["Ab, cd!", None, "é", "x  y", "abab"]
     of, grams, count = trigrams(pa.array(texts))
-    name = lambda g: "".join(chr(g >> s & 0x1FFFFF or 32) for s in (42, 21, 0))
+    name = lambda g: "".join(chr(g >> s & 0x1FFFFF or 32) for s in (42, 21, 0))
     got = sorted((int(i), name(int(g)), int(n)) for i, g, n in zip(of, grams, count))
     want = []
     for i, text in enumerate(texts):

@@ -15,7 +15,7 @@ def similar(a, b):
 
 def make():
     rng = random.Random(3)
-    prose = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
+    prose = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
     shared, edited = prose(60), prose(120)
     texts = [prose(rng.randint(0, 150)) for _ in range(20)]
     texts += [prose(rng.randint(0, 80)) + shared + prose(rng.randint(0, 80)) for _ in range(8)]

@@ -11,7 +11,7 @@ WORDS = ["river", "stone", "letter", "window", "garden", "market", "silver", "mo
 
 def test_stages_take_effect(spark, tmp_path):
     rng = random.Random(2)
-    prose = lambda n: " ".join(rng.choice(WORDS) + str(rng.randrange(50)) for _ in range(n))
+    prose = lambda n: " ".join(rng.choice(WORDS) + str(rng.randrange(50)) for _ in range(n))
     rows, labels, leak, passage = [], [], prose(20), prose(40)
     for i in range(400):
         toxic = i % 5 == 0

@@ -43,7 +43,7 @@ def test_votes_are_those_of_the_exact_neighbours():
     rng = np.random.default_rng(1)
     bag = rng.poisson(0.05, (120, 4096)).astype(np.float32)
     learned = fit(bag[:100], rng.integers(0, 2, 100), 0.5)
-    unit = lambda x: x / np.linalg.norm(x)
+    unit = lambda x: x / np.linalg.norm(x)
     for text, score in zip(bag[100:], vote(learned, bag[100:])):
         near = [float(unit(text * learned.weights @ learned.directions) @ v) for v in learned.vectors]
         best = sorted(range(100), key=lambda i: -near[i])[:NEIGHBOURS]

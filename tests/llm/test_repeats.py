@@ -28,7 +28,7 @@ def plain(rows):
 def make(seed):
     rng = random.Random(seed)
     syllables = ["the ", "of", "ti", "é", "on ", "er", "and ", "in", "X", "\n", "ß", "lo"]
-    prose = lambda n: "".join(rng.choices(syllables, k=n))
+    prose = lambda n: "".join(rng.choices(syllables, k=n))
     base = [prose(rng.randint(40, 300)) for _ in range(12)]
     texts = [None, "", "short", "ab" * 400, "a" * 99, "a" * 100, "a" * 250, prose(30_000)]
     for text in base:
