@@ -39,7 +39,32 @@ def test_finds_the_pairs_of_a_direct_comparison(spark, tmp_path):
     got = {r.doc_id: r for r in document_passages(spark, str(tmp_path)).collect()}
     assert {i: got[i].component_id for i in range(len(texts))} == dict(enumerate(root))
     assert len(got) == len(rows) and got[900].n_links == 0
-    assert all((r.n_links > 0) == (r.component_id != i) for i, r in got.items())
+    shares = {i for i in range(len(texts)) if root.count(root[i]) > 1}
+    assert {i for i, r in got.items() if r.n_links > 0} == shares
+
+
+def linked(spark, tmp_path, texts):
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    return [tuple(r)[1:] for r in document_passages(spark, str(tmp_path)).orderBy("doc_id").collect()]
+
+
+def test_one_edit_in_a_passage_of_50_words(spark, tmp_path):
+    rng = random.Random(5)
+    prose = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    texts, want = [], []
+    for at in range(4, 46):
+        words = prose(50)
+        replaced, added = words[:at] + ["new"] + words[at + 1:], words[:at] + ["new"] + words[at:49]
+        moved = words[at:] + words[:at]
+        twice = words[:at] + ["new"] + words[at + 1:at + 3] + ["newer"] + words[at + 4:] if 8 < at < 38 else prose(50)
+        for other, near in ((replaced, True), (added, True), (moved, True), (twice, False)):
+            first = len(texts)
+            own = [f"{w}x{first}" for w in words]
+            other = [w if w.startswith("new") else f"{w}x{first}" for w in other]
+            texts += [prose(30) + own + prose(30), prose(40) + other + prose(20)]
+            want += [(first, 1, 1)] * 2 if near else [(first, 0, 0), (first + 1, 0, 0)]
+    assert linked(spark, tmp_path, texts) == want
 
 
 def test_repeats_within_a_document(spark):
