@@ -67,6 +67,17 @@ def test_one_edit_in_a_passage_of_50_words(spark, tmp_path):
     assert linked(spark, tmp_path, texts) == want
 
 
+def test_a_common_phrase_hides_no_passage(spark, tmp_path):
+    rng = random.Random(6)
+    prose = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    phrase, texts, want = prose(44), [], []
+    for i in range(0, 120, 3):
+        more = prose(6)
+        texts += [prose(30) + phrase + prose(30)] + [prose(30) + phrase + more + prose(30) for _ in range(2)]
+        want += [(i, 0, 0), (i + 1, 1, 1), (i + 1, 1, 1)]
+    assert linked(spark, tmp_path, texts) == want
+
+
 def test_repeats_within_a_document(spark):
     rng = random.Random(1)
     words = [str(rng.random()) for _ in range(70)]
