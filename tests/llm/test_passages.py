@@ -78,6 +78,13 @@ def test_a_common_phrase_hides_no_passage(spark, tmp_path):
     assert linked(spark, tmp_path, texts) == want
 
 
+def test_every_document_counts_all_that_share_its_passage(spark, tmp_path):
+    rng = random.Random(7)
+    prose = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    shared = prose(90)
+    assert linked(spark, tmp_path, [prose(30) + shared + prose(30) for _ in range(9)]) == [(0, 8, 1)] * 9
+
+
 def test_repeats_within_a_document(spark):
     rng = random.Random(1)
     words = [str(rng.random()) for _ in range(70)]
