@@ -12,6 +12,9 @@ start at anchors are enough, and neighbouring strings share theirs.
    coded, split at common boundaries.
 3. Each range of the order merges its runs. Suffixes that share KMER bytes
    stand together there; among them every string keeps its first occurrence.
+4. Anchors that stand in more than COMMON places take another way, as their
+   suffixes need not fit into one task: their strings are hashed, and Spark
+   finds the first occurrence of each hash.
 """
 
 from __future__ import annotations
@@ -34,6 +37,10 @@ LENGTH = 100
 KMER = 24
 #: Suffixes in one sorted run.
 RUN = 300_000
+#: Places of one anchor that are merged in one task, at most.
+COMMON = 100_000
+#: Characters of text for each range of the order, about.
+RANGE_SIZE = 1 << 26
 #: Text positions, about, that the boundaries between ranges are taken from.
 SPLIT_SAMPLE = 10_000
 #: LENGTH-byte strings that are compared at once.
@@ -89,6 +96,8 @@ class _Suffixes:
 
     def add(self, text: bytes, parts: list[int], key: int, digest: int) -> None:
         for part in parts:
+            if part < 0:  # at a common anchor
+                continue
             start, more, left = part >> 16, part >> 8 & 255, part & 255
             end, anchor = start + more + LENGTH, start + left
             if end <= len(text):
@@ -221,6 +230,35 @@ def _merged_range(table: pa.Table) -> pa.Table:
     return pa.table(dict(zip(("id", "digest", "start", "end"), spans.T.copy())))
 
 
+def _common_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and start of every LENGTH-byte string at a common anchor."""
+    for batch in batches:
+        for key, digest, text, parts in zip(*(batch.column(i).to_pylist() for i in range(4))):
+            data = np.frombuffer(text.encode(), np.uint8)
+            part = ~np.array([x for x in parts if x < 0], np.int64)
+            part = part[(part >> 16) + (part >> 8 & 255) + LENGTH <= len(data)]
+            if not len(part):
+                continue
+            count = (part >> 8 & 255) + 1
+            start = np.repeat((part >> 16) - np.cumsum(count) + count, count) + np.arange(count.sum())
+            same = lambda x: pa.array(np.full(len(start), x, np.int64))
+            yield pa.record_batch([pa.array(rolling_hashes(data, LENGTH)[start].view(np.int64)), same(NO_ID if key is None else key),
+                                   same(digest), pa.array(start)], ["hash", "id", "digest", "start"])
+
+
+def _common_spans(around: DataFrame) -> DataFrame:
+    """(id, digest, start, end) of what repeats at common anchors."""
+    # All columns stay, so that the shuffle of the texts is shared.
+    strings = (around.filter(F.exists("parts", lambda x: x < 0))
+               .mapInArrow(_common_strings, "hash long, id long, digest long, start long"))
+    firsts = strings.groupBy("hash").agg(F.min(F.struct("id", "digest", "start")).alias("one"))
+    later = strings.join(firsts, "hash").filter(F.struct("id", "digest", "start") != F.col("one"))
+    # Strings that start one after the other make one span.
+    run = F.col("start") - F.dense_rank().over(W.partitionBy("id", "digest").orderBy("start"))
+    return (later.withColumn("run", run).groupBy("id", "digest", "run")
+            .agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end")).drop("run"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(of, spans): for the ids of documents with repeats, an array of (digest,
     start, end), which may touch. ``docs`` has an integer id, the digest of the
@@ -228,17 +266,19 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     parts = docs.select("id", "text").mapInArrow(_anchored, "id long, part long, hash long")
     again = parts.withColumn("n", F.count("*").over(W.partitionBy("hash"))).filter("n > 1")
-    wanted = again.groupBy(F.col("id").alias("of")).agg(F.collect_list("part").alias("parts"))
+    wanted = again.groupBy(F.col("id").alias("of")).agg(F.collect_list(F.when(F.col("n") > COMMON, F.bitwise_not("part")).otherwise(F.col("part"))).alias("parts"))
     # The rest of the row goes along, so that this shuffle of the texts serves the caller's join too.
     around = docs.join(wanted, F.col("id").eqNullSafe(F.col("of"))).select("id", "digest", "text", "parts", "rest")
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.count("*").alias("rows"), F.sum(F.length("text")).alias("characters")).first()
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (size.characters or 0) // RANGE_SIZE)
     place = F.pmod("digest", F.greatest(F.length("text") - KMER, F.lit(1))).cast("int") + 1
-    one_in = 1 + docs.count() // SPLIT_SAMPLE
+    one_in = 1 + size.rows // max(SPLIT_SAMPLE, 20 * ranges)
     sample = docs.filter(F.pmod(F.xxhash64("digest"), F.lit(one_in)) == 0).select(F.substring("text", place, F.lit(KMER)).alias("s"))
     starts = sorted({r.s.encode()[:KMER] for r in sample.select("s").collect()})
     splits = starts[::max(1, len(starts) // ranges)][1:]
     return (around.mapInArrow(_sorted_runs(splits), "range long, strings binary, facts binary")
             .groupBy("range").applyInArrow(_merged_range, "id long, digest long, start long, end long")
+            .unionByName(_common_spans(around))
             .groupBy(F.when(F.col("id") != NO_ID, F.col("id")).alias("of"))
             .agg(F.collect_list(F.struct("digest", "start", "end")).alias("spans")))
 

@@ -39,10 +39,11 @@ def make(seed):
     return list(enumerate(texts)) + [(None, base[0]), (0, texts[0])]
 
 
-@pytest.mark.parametrize("seed,run", [(1, 300_000), (2, 50)])
-def test_matches_direct_search(spark, tmp_path, monkeypatch, seed, run):
+@pytest.mark.parametrize("seed,run,common", [(1, 300_000, 100_000), (2, 50, 100_000), (3, 300_000, 3)])
+def test_matches_direct_search(spark, tmp_path, monkeypatch, seed, run, common):
     # With short runs and slices everything takes the way of large inputs.
     monkeypatch.setattr(repeats, "RUN", run)
+    monkeypatch.setattr(repeats, "COMMON", common)
     rows = make(seed)
     spark.createDataFrame(rows, "doc_id long, text string").repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
     want = []
@@ -55,6 +56,22 @@ def test_matches_direct_search(spark, tmp_path, monkeypatch, seed, run):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
 
 
+def test_no_task_gathers_a_common_anchor(spark, monkeypatch):
+    merge = repeats._merged_range
+
+    def small(table):
+        assert sum(len(repeats.unpacked(f)) for s, f in zip(table["strings"].to_pylist(), table["facts"].to_pylist()) if s) <= 20
+        return merge(table)
+    monkeypatch.setattr(repeats, "COMMON", 20, raising=False)
+    monkeypatch.setattr(repeats, "_merged_range", small)
+    rng = random.Random(8)
+    prose = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    line = prose(150)
+    docs = spark.createDataFrame([(i, prose(90) + line + prose(90)) for i in range(60)], "doc_id long, text string")
+    got = {r.doc_id: without_bytes(r.text, r.spans) for r in with_repeats(docs).collect()}
+    assert line in got[0] and all(len(got[i]) <= 180 for i in range(1, 60))
+
+
 def test_other_columns_stay(spark):
     text = "".join(chr(97 + i * i % 23) for i in range(40)) * 5
     rows = [(2, text, "x", 1), (1, text + "!", "y", 2), (3, None, None, None)]
