@@ -27,9 +27,13 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labelled ones outside
-    the held-out fold, scores below TOXIC."""
+    the held-out fold, scores below TOXIC. Without labelled documents of both
+    kinds there is nothing to learn from, and all documents stay."""
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").filter(fold("doc_id", 4) != 2)
-    score = toxicity(train(docs, labels.select("doc_id", F.col("toxic").alias("label"))))
+    model = train(docs, labels.select("doc_id", F.col("toxic").alias("label")))
+    if not model[0].any():
+        return docs
+    score = toxicity(model)
     return docs.filter(score("text") < TOXIC)
 
 

@@ -36,6 +36,12 @@ def test_stages_take_effect(spark, tmp_path):
     assert passage in got[6].text and passage not in got[7].text and len(got[7].text) > 200
 
 
+def test_without_labels_no_document_is_toxic(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(1, "a river"), (2, None)], "doc_id long, text string")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 2
+
+
 def test_mix_replaces_columns_of_its_names(spark):
     docs = spark.createDataFrame([(1, "a b", "s", "old")], "doc_id long, text string, source string, size string")
     got = mixed_documents(docs)
