@@ -149,6 +149,14 @@ def split_tags(tags) -> Column:
     return F.filter(items, lambda x: x != "")
 
 
+def json_elements(text) -> Column:
+    """The elements of a JSON array: their ``text``, and whether each is an
+    ``object`` (and not, say, a string that holds one)."""
+    values = F.try_variant_get(F.try_parse_json(_c(text)), "$", "array<variant>")
+    objects = F.transform(values, lambda v: F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)))
+    return F.arrays_zip(F.from_json(_c(text), "array<string>").alias("text"), objects.alias("object"))
+
+
 def first_non_empty(*cols) -> Column:
     """First value that is neither null nor blank, trimmed (alias fields of
     one entity, e.g. image url chains or id spellings)."""

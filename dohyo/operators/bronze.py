@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dohyo.functions.columns import calendar_date
+from dohyo.functions.columns import calendar_date, json_elements
 
 NUMBERS = {"day": "day", "matchNo": "match_no", "eastId": "east_id", "westId": "west_id"}
 TEXTS = {"eastShikona": "east_shikona", "eastRank": "east_rank", "westShikona": "west_shikona", "westRank": "west_rank", "kimarite": "kimarite"}
@@ -25,9 +25,9 @@ def parsed_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     # The cast-free parse rejects files that are cut off.
     whole = F.when(F.try_parse_json("content").isNotNull(), F.get_json_object("content", "$.records"))
     listed = files.select("path", "content", whole.alias("records")).withColumn("count", F.json_array_length("records"))
-    texts = listed.filter("count IS NOT NULL").select("path", F.explode(F.from_json("records", "array<string>")).alias("text"))
+    texts = listed.filter("count IS NOT NULL").select("path", F.explode(json_elements("records")).alias("e")).select("path", "e.*")
     division = F.schema_of_variant(F.try_variant_get(F.try_parse_json("text"), "$.division", "variant"))
-    fields = texts.withColumn("r", F.when(F.json_object_keys("text").isNotNull(), F.from_json("text", RECORD)))
+    fields = texts.withColumn("r", F.when(F.col("object"), F.from_json("text", RECORD))).drop("object")
     digits = [F.col(f"r.{name}").rlike("^-?[0-9]+$") & F.col(f"r.{name}").try_cast("bigint" if "Id" in name else "int").isNotNull() for name in NUMBERS]
     good = F.col("r.bashoId").rlike("^[0-9]{6}$") & (division == "STRING")
     for test in digits:

@@ -21,7 +21,7 @@ from dohyo.plans import site as SI
 from dohyo.plans import style as ST
 from dohyo.session import work_path
 from dohyo.sources.tables import read_table
-from dohyo.streaming.state import VersionedTable
+from dohyo.sources.versions import VersionedTable
 
 
 def _ids_of(awards: str, kind: str):

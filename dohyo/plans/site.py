@@ -156,7 +156,7 @@ def recent_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     # pushed to the Parquet scan.
     target = decided.agg(
         F.when(F.max(F.when((F.col("division") == "Makuuchi") & (F.col("basho_id") == tmax), 1)) == 1, tmax)
-        .otherwise(F.coalesce(F.max("basho_id"), tmax))).scalar()
+        .otherwise(F.coalesce(F.max(F.when(~F.col("basho_id").eqNullSafe(tmax), F.col("basho_id"))), tmax))).scalar()
     bouts = bout_results(rec.filter((F.col("division") == "Makuuchi") & (F.col("basho_id") == target)))
     days = bouts.groupBy("day").agg(F.max(F.col("decided").cast("int")).alias("done"))
     current = days.agg(F.max("day")).scalar()
@@ -182,7 +182,7 @@ def highlighted_match(spark: SparkSession, base_dir: str, unknown_order: int = 9
         o = order.select(F.col("rank_name").alias(f"{s}_rank"), F.col("rank_order").alias(f"_{s}"))
         out = out.join(o, f"{s}_rank", "left").withColumn(f"{s}_order", F.coalesce(f"_{s}", F.lit(unknown_order)))
     out = out.withColumn("avg_order", (F.col("east_order") + F.col("west_order")) / 2.0)
-    return (out.orderBy("avg_order", "day", "match_no", "division").limit(1)
+    return (out.orderBy("avg_order", "day", "match_no", "division", "east_id", "west_id").limit(1)
             .select(*BOUT_KEY, F.col("east_order").cast("int"), F.col("west_order").cast("int"), "avg_order"))
 
 
@@ -305,7 +305,8 @@ RECENT_MATCHES_SQL = "WITH " + _RESULTS_SQL + """,
 tmax AS (SELECT max(basho_id) AS t FROM tournaments),
 tt AS (SELECT CASE WHEN EXISTS (SELECT 1 FROM b, tmax WHERE b.basho_id = tmax.t AND division = 'Makuuchi'
                                   AND winner_id IS NOT NULL) THEN (SELECT t FROM tmax)
-                   ELSE coalesce((SELECT max(basho_id) FROM b WHERE winner_id IS NOT NULL), (SELECT t FROM tmax)) END AS t),
+                   ELSE coalesce((SELECT max(basho_id) FROM b, tmax WHERE winner_id IS NOT NULL AND basho_id IS DISTINCT FROM tmax.t),
+                                 (SELECT t FROM tmax)) END AS t),
 m AS (SELECT * FROM b WHERE division = 'Makuuchi' AND basho_id = (SELECT t FROM tt)),
 c AS (SELECT max(day) AS c FROM m),
 done AS (SELECT DISTINCT day FROM m WHERE winner_id IS NOT NULL),
@@ -330,7 +331,7 @@ ro AS (SELECT rank_name, row_number() OVER (ORDER BY rank_value = 0, rank_value,
 SELECT basho_id, division, day, match_no, east_id, west_id, CAST(coalesce(e.ord, 9999) AS INT) AS east_order,
        CAST(coalesce(w.ord, 9999) AS INT) AS west_order, (coalesce(e.ord, 9999) + coalesce(w.ord, 9999)) / 2.0 AS avg_order
 FROM o LEFT JOIN ro e ON e.rank_name = o.er LEFT JOIN ro w ON w.rank_name = o.wr
-ORDER BY avg_order, day, match_no, division LIMIT 1
+ORDER BY avg_order, day, match_no, division, east_id, west_id LIMIT 1
 """
 
 USER_PROFILES_SQL = """

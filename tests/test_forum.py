@@ -9,6 +9,7 @@ from conftest import check_against_sql, data_dir
 from dohyo.operators import forum as FO
 from dohyo.operators.search import fuzzy_search
 from dohyo.plans import forum as P
+from dohyo.streaming import jobs as S
 
 CASES = [
     (P.post_vote_totals, P.POST_VOTE_TOTALS_SQL),
@@ -17,7 +18,7 @@ CASES = [
     (P.posts_of, P.POSTS_OF_SQL),
     (P.forum_listing, P.FORUM_LISTING_SQL),
     (P.comment_tree, P.COMMENT_TREE_SQL),
-    (P.append_posts, P.APPEND_POSTS_SQL),
+    (S.append_posts, S.APPEND_POSTS_SQL),
 ]
 
 
@@ -118,12 +119,17 @@ def test_fuzzy_search_on_tables(spark):
 def test_posts_arrive_in_any_order_and_again(spark, tmp_path):
     """The landed posts in three parts, comments first, then one part again."""
     posts = spark.read.parquet(f"{data_dir('odd')}/forum_posts.parquet")
-    want = P.append_posts(spark, data_dir("odd")).collect()
+    want = S.append_posts(spark, data_dir("odd")).collect()
     parts = [posts.filter("kind = 'comment'"), posts.filter("kind = 'discussion'"), posts.filter("kind = 'comment'")]
     for number, part in enumerate(parts):
         part.write.parquet(f"{tmp_path}/landing/forum_posts{number}.parquet")
-        got = P.append_posts(spark, f"{tmp_path}/landing", work=f"{tmp_path}/work")
+        got = S.append_posts(spark, f"{tmp_path}/landing", work=f"{tmp_path}/work")
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want))
+    counted = {r.author_id: r.discussions for r in S.author_counters(spark, f"{tmp_path}/work").collect()}
+    started = [r.author_id for r in want if r.kind == "discussion" and r.author_id is not None]
+    assert counted == {a: started.count(a) for a in started}
+    aside = spark.read.parquet(f"{tmp_path}/work/posts").filter("NOT accepted")
+    assert aside.count() == aside.select("post_id").distinct().count() > 0
 
 
 def test_listing_paging_falls_back_on_invalid_values(spark):
