@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dohyo.functions.columns import BOUT_KEY
 from dohyo.operators.bouts import decided_bouts
 from dohyo.operators.lake import exact_stats
+from dohyo.operators.strength import ratings
 from dohyo.operators.style import CLASSES, specialist_labels
 from dohyo.sources.tables import read_table
 
@@ -26,6 +27,12 @@ def head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("last.day").alias("last_day"), F.col("last.winner_id").alias("last_winner_id")))
 
 
+def athlete_strength(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All athletes rated on one scale from who beat whom, so that athletes
+    who never met can be compared."""
+    return ratings(decided_bouts(read_table(spark, base_dir, "bout_records"), with_kimarite=False))
+
+
 def matchup_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per decided bout, both athletes' specialist flags, career win rate and
     top-division wins per tournament. The per-athlete table is built once and
