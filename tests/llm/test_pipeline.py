@@ -36,6 +36,15 @@ def test_stages_take_effect(spark, tmp_path):
     assert passage in got[6].text and passage not in got[7].text and len(got[7].text) > 200
 
 
+def test_documents_without_text_are_not_toxic(spark, tmp_path):
+    """Made-up texts, most of them labelled toxic."""
+    texts = [(i, f"blockhead number {i}" if i % 5 else f"a quiet river {i}") for i in range(200)]
+    spark.createDataFrame([(i, int(i % 5 > 0)) for i, _ in texts], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame(texts + [(900, None), (901, ""), (902, " ")], "doc_id long, text string")
+    kept = {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()}
+    assert {900, 901, 902} <= kept and len(kept) < 100
+
+
 def test_without_labels_no_document_is_toxic(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     docs = spark.createDataFrame([(1, "a river"), (2, None)], "doc_id long, text string")
