@@ -1 +1 @@
-"""Structured Streaming jobs and their versioned state tables."""
+"""Structured Streaming jobs and the keyed state that they share."""
