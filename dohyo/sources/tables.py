@@ -50,6 +50,12 @@ def marks(spark: SparkSession, folder: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
 
 
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, sorted."""
+    jvm, fs = _fs(spark, pattern)
+    return sorted(st.getPath().toString() for st in fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern)) or [])
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest committed version of a lake table."""
     names = marks(spark, f"{path.rstrip('/')}/_current")
