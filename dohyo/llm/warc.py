@@ -15,6 +15,7 @@ from __future__ import annotations
 import gzip
 from collections.abc import Iterable, Iterator
 from io import BytesIO
+from time import gmtime, strftime
 from uuid import uuid4
 
 import pyarrow as pa
@@ -72,8 +73,9 @@ def records_of(page: int | None, url: str | None, payload: bytes, digest: str, r
     block = http_response(payload) if refers_to is None else b"HTTP/1.1 200 OK\r\n\r\n"
     target = "".join(c for c in url or "" if c.isprintable()) or None
     parts = [block[at:at + SEGMENT_BYTES] for at in range(0, len(block), SEGMENT_BYTES)]
+    written = strftime("%Y-%m-%dT%H:%M:%SZ", gmtime())
     for number, part in enumerate(parts, 1):
-        more = {"WARC-Segment-Number": number if len(parts) > 1 else None,
+        more = {"WARC-Date": written, "WARC-Segment-Number": number if len(parts) > 1 else None,
                 "WARC-Segment-Total-Length": len(block) if number == len(parts) > 1 else None, "Content-Length": len(part)}
         if number > 1:
             yield _head({"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:uuid:{uuid4()}>", "WARC-Segment-Origin-ID": origin} | more) + part

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import re
 from hashlib import sha256
 
 from dohyo.llm import warc
@@ -53,6 +54,16 @@ def test_missing_segment_gives_no_payload(spark, tmp_path, monkeypatch):
     assert got == {0: b"text " * 60, 1: None, 2: None}
 
 
+def test_every_record_has_the_required_fields(monkeypatch):
+    monkeypatch.setattr(warc, "SEGMENT_BYTES", 50)
+    records = [*records_of(1, "u", b"text " * 60, "d", None), *records_of(2, "u", b"", "d", 1)]
+    read = list(parsed(gzip.compress(b"".join(r + b"\r\n\r\n" for r in records))))
+    assert len(read) == len(records) > 4
+    for fields, _ in read:
+        assert {"warc-type", "warc-record-id", "warc-date", "content-length"} <= set(fields)
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["warc-date"])
+
+
 def test_chunks():
     for size in (0, 1, 4096, 4097, 20_000):
         assert http_payload(http_response(b"x" * size)) == b"x" * size
