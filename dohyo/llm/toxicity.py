@@ -24,6 +24,8 @@ DIMENSIONS = 8
 SIZES = (3, 4, 5, 6)
 #: Labelled documents of each class that the model is fitted on, at most.
 TRAINING_ROWS = 2_500
+#: Bytes of text scored at once; each byte takes about 150 while it is scored.
+SCORED_BYTES = 1 << 17
 
 
 def subwords(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +121,7 @@ def toxicity(model: tuple[np.ndarray, float]):
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
         out = [np.zeros(0)]
-        for rows, data, offsets in pieces([pa.record_batch({"text": text})]):
+        for rows, data, offsets in pieces([pa.record_batch({"text": text})], limit=SCORED_BYTES):
             mean, _ = _means(table, *subwords(data, offsets), rows.num_rows)
             out.append(1 / (1 + np.exp(-np.clip(mean + bias, -30, 30))))
         return pa.array(np.concatenate(out))

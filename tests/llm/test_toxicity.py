@@ -1,11 +1,13 @@
 """Toxicity model: held-out accuracy, misspellings and odd rows."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from dohyo.llm.toxicity import document_toxicity, subwords, toxicity, train
+from dohyo.llm.toxicity import BUCKET_BITS, document_toxicity, subwords, toxicity, train
 
 # Invented insults and filler for these tests only.
 INSULTS = ["blockhead", "nitwit", "dunderpate"]
@@ -43,6 +45,16 @@ def test_misspelling_scores_above_plain_words(spark, model):
     assert got[2] == got[3] and all(0 <= x <= 1 for x in got)
 
 
+def test_memory_does_not_grow_with_the_batch():
+    score = toxicity((np.zeros(1 << BUCKET_BITS, np.float32), 0.0)).func
+    texts = pa.array(["made-up words of a long batch " * 100] * 2_000)
+    tracemalloc.start()
+    assert len(score(texts)) == 2_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20
+
+
 def test_subwords_stay_inside_words_and_texts():
     data = np.frombuffer(b"ab cdAB", np.uint8)
     split, text = subwords(data, np.array([0, 5, 7]))
