@@ -24,7 +24,7 @@ DIMENSIONS = 8
 SIZES = (3, 4, 5, 6)
 #: Labelled documents of each class that the model is fitted on, at most.
 TRAINING_ROWS = 2_500
-#: Bytes of text scored at once; each byte takes about 150 while it is scored.
+#: Bytes of text scored at once; each takes about 70 bytes of working arrays.
 SCORED_BYTES = 1 << 17
 
 
